@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from loyalflow.config import LoadConfig
 from loyalflow.operators import allocate as A
+from loyalflow.operators import audit as Au
+from loyalflow.operators import graph as G
+from loyalflow.operators import sketches as Sk
 from loyalflow.operators import basket as B
 from loyalflow.operators import pos as P
 from loyalflow.operators import publish as U
@@ -21,6 +24,7 @@ from loyalflow.operators import scope as S
 from loyalflow.plans import load as L
 from loyalflow.plans.stages import Stages, control_totals as _control_totals
 from loyalflow.sources import sinks
+from loyalflow.sources.ingest import ingest_pos_feed, ingest_sales_feed
 from loyalflow.sources.tables import Inputs
 
 DEFAULT = LoadConfig()
@@ -202,3 +206,162 @@ def allocation_base(spark: SparkSession, root: str) -> DataFrame:
 
 def discount_allocation(spark: SparkSession, root: str) -> DataFrame:
     return A.discount_allocation(_stages(spark, root).allocated)
+
+
+# Diagnostics over the basket and the reconciliation
+
+def ticket_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return Au.ticket_rollup(_stages(spark, root).enriched)
+
+
+def pos_ticket_points(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Au.pos_ticket_points(s.pos_staged, s.basket)
+
+
+def material_coverage(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Au.material_coverage(s.eligible, s.inputs.material_master, s.sales)
+
+
+def tax_share_discounts(spark: SparkSession, root: str) -> DataFrame:
+    return Au.tax_share_discounts(_stages(spark, root).enriched)
+
+
+def campaign_net_discounts(spark: SparkSession, root: str) -> DataFrame:
+    return Au.campaign_net_discounts(_stages(spark, root).enriched)
+
+
+def redeemed_points_value(spark: SparkSession, root: str) -> DataFrame:
+    return Au.redeemed_points_value(_stages(spark, root).enriched)
+
+
+def redeemable_materials(spark: SparkSession, root: str) -> DataFrame:
+    return Au.redeemable_materials(_stages(spark, root).enriched)
+
+
+def double_counted_pos_points(spark: SparkSession, root: str) -> DataFrame:
+    return Au.double_counted_pos_points(_stages(spark, root).enriched)
+
+
+def conflicting_pos_rows(spark: SparkSession, root: str) -> DataFrame:
+    return Au.conflicting_pos_rows(_stages(spark, root).pos_staged)
+
+
+def pos_sales_redemption_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Au.pos_sales_redemption_mismatch(s.recon, P.pos_redemption_keys(s.pos_keyed))
+
+
+def campaign_loyalty_overlap(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Au.campaign_loyalty_overlap(s.allocated, s.recon, s.campaign)
+
+
+def ledger_allocation_gap(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Au.ledger_allocation_gap(s.allocated, s.base, s.target, s.redemption)
+
+
+def ledger_store_day_balance(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    i = s.inputs
+    return Au.ledger_store_day_balance(i.ledger_entries, i.dim_day, i.dim_store, s.enriched, s.days,
+                                       s.cfg.ledger_chain)
+
+
+def pos_points_audit(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Au.pos_points_audit(s.pos_staged, s.sales)
+
+
+def identified_sales_share(spark: SparkSession, root: str) -> DataFrame:
+    return Au.identified_sales_share(_stages(spark, root).sales)
+
+
+def cashier_redemption_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return Au.cashier_redemption_outliers(_stages(spark, root).pos_keyed)
+
+
+# Reports over the published movements
+
+def missing_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Au.missing_dimension_keys(s.movements, s.inputs.dim_store, s.inputs.dim_material)
+
+
+def store_day_points_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Au.store_day_points_summary(_stages(spark, root).movements)
+
+
+def customer_points_balance(spark: SparkSession, root: str) -> DataFrame:
+    return Au.customer_points_balance(_stages(spark, root).movements)
+
+
+def points_liability_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return Au.points_liability_by_month(_stages(spark, root).movements)
+
+
+def movement_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return Au.movement_rollup(_stages(spark, root).movements)
+
+
+def top_customers_by_points(spark: SparkSession, root: str) -> DataFrame:
+    return Au.top_customers_by_points(_stages(spark, root).accrual, k=10)
+
+
+def top_redeemed_materials(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Au.top_redeemed_materials(s.redemption, s.inputs.material_master, k=20)
+
+
+def excluded_store_accrual(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Au.excluded_store_accrual(s.accrual, s.cfg.excluded_stores)
+
+
+def redemption_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Au.redemption_rate_by_store(s.accrual, s.redemption)
+
+
+# Feed quality
+
+def late_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs.from_parquet(spark, root)
+    return Au.late_feed_rows(i.pos_lines, i.sales_lines)
+
+
+def duplicate_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs.from_parquet(spark, root)
+    return Au.duplicate_feed_rows(i.pos_lines, i.sales_lines)
+
+
+# Ingest with quarantine
+
+def pos_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs.from_parquet(spark, root)
+    return ingest_pos_feed(spark, i.pos_lines, sinks.fresh_folder(spark, "pos_feed_ingest")).accepted
+
+
+def sales_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs.from_parquet(spark, root)
+    return ingest_sales_feed(spark, i.sales_lines, sinks.fresh_folder(spark, "sales_feed_ingest")).accepted
+
+
+# Sketches and graph
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return Sk.approx_distinct_customers(Inputs.from_parquet(spark, root).sales_lines)
+
+
+def approx_ticket_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return Sk.approx_ticket_total_quantiles(Inputs.from_parquet(spark, root).sales_lines)
+
+
+def approx_top_materials(spark: SparkSession, root: str) -> DataFrame:
+    return Sk.approx_top_materials(Inputs.from_parquet(spark, root).sales_lines)
+
+
+def card_customer_groups(spark: SparkSession, root: str) -> DataFrame:
+    return G.card_customer_groups(Inputs.from_parquet(spark, root).sales_lines)
