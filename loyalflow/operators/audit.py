@@ -23,8 +23,14 @@ from loyalflow.sources.tables import rtrim_columns
 D18_2 = T.DecimalType(18, 2)
 D18_3 = T.DecimalType(18, 3)
 
-ACCRUAL = F.col("movement_type") == F.lit("1")
-REDEMPTION = F.col("movement_type") == F.lit("0")
+
+
+def _accrual():
+    return F.col("movement_type") == F.lit("1")
+
+
+def _redemption():
+    return F.col("movement_type") == F.lit("0")
 
 
 def ticket_rollup(enriched: DataFrame) -> DataFrame:
@@ -124,22 +130,22 @@ def missing_dimension_keys(movement_rows: DataFrame, dim_store: DataFrame, dim_m
 
 def store_day_points_summary(movement_rows: DataFrame) -> DataFrame:
     return movement_rows.groupBy("day", "store").agg(
-        F.coalesce(F.sum(F.when(ACCRUAL, F.col("points_accrued"))), F.lit(0)).cast(D18_3).alias("points_accrued"),
-        F.coalesce(F.sum(F.when(REDEMPTION, F.col("points_redeemed"))), F.lit(0)).cast("bigint").alias("points_redeemed"),
-        F.coalesce(F.sum(F.when(REDEMPTION, F.col("discount_gross"))), F.lit(0)).cast(D18_2).alias("discount_gross"),
-        F.coalesce(F.sum(F.when(REDEMPTION, F.col("discount_net"))), F.lit(0)).cast(D18_3).alias("discount_net"),
-        F.coalesce(F.sum(F.when(ACCRUAL, F.col("identified_net"))), F.lit(0)).cast(D18_2).alias("identified_net"),
-        F.coalesce(F.sum(F.when(ACCRUAL, F.col("net"))), F.lit(0)).cast(D18_2).alias("net"),
-        F.count_distinct(F.when(ACCRUAL, F.col("ticket"))).alias("tickets"),
-        F.count_distinct(F.when(ACCRUAL, F.col("customer"))).alias("customers"),
+        F.coalesce(F.sum(F.when(_accrual(), F.col("points_accrued"))), F.lit(0)).cast(D18_3).alias("points_accrued"),
+        F.coalesce(F.sum(F.when(_redemption(), F.col("points_redeemed"))), F.lit(0)).cast("bigint").alias("points_redeemed"),
+        F.coalesce(F.sum(F.when(_redemption(), F.col("discount_gross"))), F.lit(0)).cast(D18_2).alias("discount_gross"),
+        F.coalesce(F.sum(F.when(_redemption(), F.col("discount_net"))), F.lit(0)).cast(D18_3).alias("discount_net"),
+        F.coalesce(F.sum(F.when(_accrual(), F.col("identified_net"))), F.lit(0)).cast(D18_2).alias("identified_net"),
+        F.coalesce(F.sum(F.when(_accrual(), F.col("net"))), F.lit(0)).cast(D18_2).alias("net"),
+        F.count_distinct(F.when(_accrual(), F.col("ticket"))).alias("tickets"),
+        F.count_distinct(F.when(_accrual(), F.col("customer"))).alias("customers"),
     )
 
 
 def customer_points_balance(movement_rows: DataFrame) -> DataFrame:
     rows = movement_rows.where(F.col("customer").isNotNull())
     agg = rows.groupBy("customer").agg(
-        F.coalesce(F.sum(F.when(ACCRUAL, F.col("points_accrued"))), F.lit(0)).cast(D18_3).alias("points_accrued"),
-        F.coalesce(F.sum(F.when(REDEMPTION, F.col("points_redeemed"))), F.lit(0)).cast("bigint").alias("points_redeemed"),
+        F.coalesce(F.sum(F.when(_accrual(), F.col("points_accrued"))), F.lit(0)).cast(D18_3).alias("points_accrued"),
+        F.coalesce(F.sum(F.when(_redemption(), F.col("points_redeemed"))), F.lit(0)).cast("bigint").alias("points_redeemed"),
         F.count_distinct("ticket").alias("tickets"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
@@ -367,8 +373,8 @@ def redemption_rate_by_store(accrual: DataFrame, redemption: DataFrame) -> DataF
 
 def points_liability_by_month(movement_rows: DataFrame) -> DataFrame:
     agg = movement_rows.groupBy("chain", "month").agg(
-        F.coalesce(F.sum(F.when(ACCRUAL, F.col("points_accrued"))), F.lit(0)).cast(D18_3).alias("points_accrued"),
-        F.coalesce(F.sum(F.when(REDEMPTION, F.col("points_redeemed"))), F.lit(0)).cast("bigint").alias("points_redeemed"),
+        F.coalesce(F.sum(F.when(_accrual(), F.col("points_accrued"))), F.lit(0)).cast(D18_3).alias("points_accrued"),
+        F.coalesce(F.sum(F.when(_redemption(), F.col("points_redeemed"))), F.lit(0)).cast("bigint").alias("points_redeemed"),
     )
     net_points = (F.col("points_accrued") - F.col("points_redeemed")).cast(D18_3)
     return agg.select(
