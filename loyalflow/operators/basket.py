@@ -32,7 +32,30 @@ def scan_sales(sales_lines: DataFrame, days: DataFrame, cfg: LoadConfig) -> Data
     return sales.where(F.col("chain") == F.lit(cfg.chain))
 
 
-def eligible_materials(sales: DataFrame, material_master: DataFrame, cfg: LoadConfig) -> DataFrame:
+def sales_summary(sales: DataFrame) -> DataFrame:
+    """The chain's sales lines summed per basket key, before eligibility.
+
+    The sales stage is scanned and shuffled once: eligibility, the basket, the
+    loyalty keys and the campaign discounts all derive from this one aggregate,
+    whose grouping keys include day, material, ticket and customer type. Map-side
+    partial aggregation shrinks it before the shuffle.
+    """
+    is_loyalty = F.col("promo") == F.lit(C.LOYALTY_PROMO)
+    is_campaign = F.col("promo").isin(list(C.CAMPAIGN_PROMOS)) & F.col("material").isin(list(C.CAMPAIGN_MATERIALS))
+    return sales.groupBy(*BASKET_KEY).agg(
+        F.sum("gross").cast(E.MONEY).alias("gross"),
+        F.sum("net").cast(E.MONEY).alias("net"),
+        F.sum("margin").cast(E.MONEY).alias("margin"),
+        F.sum("quantity").cast(E.QTY).alias("quantity"),
+        F.sum("discount").cast(E.MONEY).alias("discount"),
+        F.coalesce(F.sum(F.when(is_loyalty, F.col("discount"))), F.lit(0)).cast(E.MONEY).alias("loyalty_discount"),
+        F.count(F.when(is_loyalty, 1)).alias("loyalty_lines"),
+        F.bool_or(F.coalesce(is_campaign, F.lit(False))).alias("has_campaign"),
+        F.sum(F.when(is_campaign, F.col("discount"))).alias("campaign_part"),
+    )
+
+
+def eligible_materials(summary: DataFrame, material_master: DataFrame, cfg: LoadConfig) -> DataFrame:
     """(day, material) pairs bought by an identified customer that day and in the master.
 
     Eligibility is per day, so a range is the union of its single days. The master
@@ -40,7 +63,7 @@ def eligible_materials(sales: DataFrame, material_master: DataFrame, cfg: LoadCo
     """
     master = rtrim_columns(material_master.select("material"), ("material",)).where(F.col("material").isNotNull())
     bought = (
-        sales.where(F.col("customer_type") == F.lit(C.IDENTIFIED_CUSTOMER))
+        summary.where(F.col("customer_type") == F.lit(C.IDENTIFIED_CUSTOMER))
         .select("day", "material")
         .distinct()
     )
@@ -49,24 +72,13 @@ def eligible_materials(sales: DataFrame, material_master: DataFrame, cfg: LoadCo
     )
 
 
-def basket_build(sales: DataFrame, eligible: DataFrame, cfg: LoadConfig) -> DataFrame:
-    """Basket rows: sales lines of eligible products summed per the eight basket keys.
+def basket_build(summary: DataFrame, eligible: DataFrame, cfg: LoadConfig) -> DataFrame:
+    """Basket rows: the sales summary restricted to eligible (day, material) pairs.
 
-    The sales lines are aggregated first (map-side partial aggregation), then the
-    much smaller aggregate is semi-joined to the eligible (day, material) pairs.
-    Besides the published columns it keeps ``points_exact``: the prorated points in
-    decimals, which the accrual sums before rounding.
+    Besides the published columns it keeps ``points_exact`` (the prorated points in
+    decimals, which the accrual sums before rounding) and ``loyalty_lines``.
     """
-    is_loyalty = F.col("promo") == F.lit(C.LOYALTY_PROMO)
-    summed = sales.groupBy(*BASKET_KEY).agg(
-        F.sum("gross").cast(E.MONEY).alias("gross"),
-        F.sum("net").cast(E.MONEY).alias("net"),
-        F.sum("margin").cast(E.MONEY).alias("margin"),
-        F.sum("quantity").cast(E.QTY).alias("quantity"),
-        F.sum("discount").cast(E.MONEY).alias("discount"),
-        F.coalesce(F.sum(F.when(is_loyalty, F.col("discount"))), F.lit(0)).cast(E.MONEY).alias("loyalty_discount"),
-    )
-    kept = summed.join(eligible.select("day", "material"), on=["day", "material"], how="left_semi")
+    kept = summary.join(eligible.select("day", "material"), on=["day", "material"], how="left_semi")
     natural = E.natural_points("customer_type", "ticket_total")
     exact = E.prorated_points_exact(natural, "gross", "ticket_total")
     return kept.select(
@@ -80,25 +92,25 @@ def basket_build(sales: DataFrame, eligible: DataFrame, cfg: LoadConfig) -> Data
         natural.alias("natural_points"),
         exact.cast(T.DoubleType()).alias("points_accrued"),
         exact.alias("points_exact"),
+        "loyalty_lines",
     )
 
 
-def loyalty_keys(sales: DataFrame, eligible: DataFrame) -> DataFrame:
+def loyalty_keys(basket: DataFrame) -> DataFrame:
     """(ticket, material) of eligible products sold under the loyalty promotion, with line counts."""
-    promoted = sales.where(F.col("promo") == F.lit(C.LOYALTY_PROMO)).select("day", "ticket", "material")
-    kept = promoted.join(eligible.select("day", "material"), on=["day", "material"], how="left_semi")
-    return kept.groupBy("ticket", "material").agg(F.count(F.lit(1)).alias("lines"))
+    return basket.where(F.col("loyalty_lines") > 0).groupBy("ticket", "material").agg(
+        F.sum("loyalty_lines").cast("bigint").alias("lines")
+    )
 
 
-def campaign_discounts(sales: DataFrame) -> DataFrame:
+def campaign_discounts(summary: DataFrame) -> DataFrame:
     """Campaign discount per (ticket, material) of listed promotions on listed products.
 
     Product eligibility does not apply here.
     """
-    lines = sales.where(
-        F.col("promo").isin(list(C.CAMPAIGN_PROMOS)) & F.col("material").isin(list(C.CAMPAIGN_MATERIALS))
+    return summary.where("has_campaign").groupBy("ticket", "material").agg(
+        F.sum("campaign_part").cast(E.MONEY).alias("campaign_discount")
     )
-    return lines.groupBy("ticket", "material").agg(F.sum("discount").cast(E.MONEY).alias("campaign_discount"))
 
 
 def ticket_natural_points(sales: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ class Targets:
 
     @property
     def basket_work(self) -> str:
-        return f"{self.root}/work/allocated_basket"
+        return f"{self.root}/work/enriched_basket"
 
     @property
     def progress(self) -> str:
@@ -127,16 +127,18 @@ def run_load(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targ
     pos_staged = stage_pos(spark, inputs, cfg, targets)
     first = Stages(inputs, cfg, pos_staged=pos_staged)
     days = run_days(first)
-    sinks.write_snapshot(first.allocated, targets.basket_work)
-    allocated = spark.read.parquet(targets.basket_work)
-    stages = Stages(inputs, cfg, pos_staged=pos_staged, allocated=allocated)
-    sinks.write_snapshot(U.points_accrual(allocated), targets.accrual)
+    sinks.write_snapshot(first.enriched, targets.basket_work)
+    enriched = spark.read.parquet(targets.basket_work)
+    stages = Stages(inputs, cfg, pos_staged=pos_staged)
+    stages.__dict__["enriched"] = enriched
+    stages.__dict__["basket"] = enriched
+    sinks.write_snapshot(stages.accrual, targets.accrual)
     sinks.write_snapshot(stages.redemption, targets.redemption)
     accrual = spark.read.parquet(targets.accrual)
     redemption = spark.read.parquet(targets.redemption)
     stages = _with_outputs(stages, accrual, redemption)
     published, fact_rows = publish(stages, targets, days)
-    control = control_totals(pos_staged, allocated, redemption, accrual, stages.target)
+    control = control_totals(pos_staged, enriched, redemption, accrual, stages.target)
     return LoadResult(fact=fact_rows.select(*U.FACT_COLUMNS), movements=published, control=control, stages=stages)
 
 

@@ -52,21 +52,25 @@ class Stages:
     def sales(self) -> DataFrame:
         return B.scan_sales(self.inputs.sales_lines, self.days, self.cfg)
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        return B.sales_summary(self.sales)
+
     @cached_property
     def eligible(self) -> DataFrame:
-        return B.eligible_materials(self.sales, self.inputs.material_master, self.cfg)
+        return B.eligible_materials(self.summary, self.inputs.material_master, self.cfg)
 
     @cached_property
     def basket(self) -> DataFrame:
-        return B.basket_build(self.sales, self.eligible, self.cfg)
+        return B.basket_build(self.summary, self.eligible, self.cfg)
 
     @cached_property
     def loyalty(self) -> DataFrame:
-        return B.loyalty_keys(self.sales, self.eligible)
+        return B.loyalty_keys(self.basket)
 
     @cached_property
     def campaign(self) -> DataFrame:
-        return B.campaign_discounts(self.sales)
+        return B.campaign_discounts(self.summary)
 
     # Reconciliation
     @cached_property

@@ -87,8 +87,8 @@ def replace_slices(
     spark = df.sparkSession
     chain_col, day_col = slice_cols
     rows = df.where((F.col(chain_col) == F.lit(chain)) & F.col(day_col).isin(days)) if days else df.limit(0)
-    incoming = slice_days(rows, chain, days, slice_cols)
-    existing = slice_days(read_table(spark, path, schema), chain, days, slice_cols)
+    existing = slice_days(read_table(spark, path, schema), chain, days, slice_cols) if path_exists(spark, path) else set()
+    incoming = slice_days(rows, chain, sorted(existing), slice_cols) if existing else set()
     (
         rows.select(*schema.fieldNames())
         .hint("rebalance", chain_col, day_col)
