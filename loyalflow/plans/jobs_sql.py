@@ -237,6 +237,10 @@ fact AS (
 
 
 def _with(select: str) -> str:
+    """A query over the run's CTEs; a leading ``WITH a AS (...), ...`` in ``select`` extends them."""
+    body = select.lstrip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {RUN_CTES},\n{body[5:]}"
     return f"WITH {RUN_CTES}\n{select}"
 
 
@@ -397,3 +401,338 @@ SELECT
   CAST(coalesce((SELECT sum(target) FROM target), 0)
        - coalesce((SELECT sum(discount_net) FROM redemption), 0) AS DECIMAL(18, 3)) AS allocation_gap
 """)
+
+LOYALTY_POINTS_LOAD_SQL = FACT_LOAD_SQL
+
+TICKET_ROLLUP_SQL = _with("""
+SELECT day, month, chain, customer_type, store, customer, ticket, card, natural_points,
+  pos_points_copied AS pos_points_earned,
+  CAST(sum(net) AS DECIMAL(14, 2)) AS net,
+  CAST(CASE WHEN customer_type = 1 THEN sum(net) ELSE 0 END AS DECIMAL(14, 2)) AS identified_net,
+  CAST(sum(margin) AS DECIMAL(14, 2)) AS margin, CAST(sum(gross) AS DECIMAL(14, 2)) AS gross,
+  CAST(sum(discount) AS DECIMAL(14, 2)) AS discount, sum(points_accrued) AS points_accrued
+FROM (SELECT *, net AS row_net FROM enriched)
+GROUP BY day, month, chain, customer_type, store, customer, ticket, card, natural_points, pos_points_copied, row_net
+""")
+
+POS_TICKET_POINTS_SQL = _with("""
+SELECT DISTINCT day, month, is_redemption, store, ticket, pos_points_earned FROM staged
+WHERE ticket IN (SELECT ticket FROM basket)
+""")
+
+MATERIAL_COVERAGE_SQL = _with("""
+SELECT
+  (SELECT count(DISTINCT material) FROM eligible) AS eligible_materials,
+  (SELECT count(DISTINCT material) FROM master) AS master_materials,
+  (SELECT count(DISTINCT material) FROM sales WHERE material NOT IN (SELECT material FROM master)) AS sold_not_in_master
+""")
+
+_TAX_MILLI = f"CASE WHEN gross = 0 THEN NULL ELSE {_hround('(' + _cents('gross') + ' - ' + _cents('net') + ') * 1000', _cents('gross'))} END"
+
+TAX_SHARE_DISCOUNTS_SQL = _with(f"""
+SELECT {BASKET_KEY},
+  CAST(tax_milli * 0.001 AS DECIMAL(12, 3)) AS tax_share,
+  CAST(coalesce({_hround(_cents('loyalty_discount') + ' * (1000 - tax_milli)', '100')}, 0) * 0.001 AS DECIMAL(12, 3)) AS loyalty_net_implied,
+  CAST(coalesce({_hround(_cents('coalesce(campaign_discount, 0)') + ' * (1000 - tax_milli)', '100')}, 0) * 0.001 AS DECIMAL(12, 3)) AS campaign_net_implied
+FROM (SELECT *, {_TAX_MILLI} AS tax_milli FROM enriched)
+""")
+
+CAMPAIGN_NET_DISCOUNTS_SQL = _with(f"""
+SELECT {BASKET_KEY}, CAST(campaign_discount AS DECIMAL(14, 2)) AS campaign_discount,
+  CAST(CASE WHEN net = gross THEN {_cents('campaign_discount')} * 10
+            ELSE {_hround(_cents('campaign_discount') + ' * 1000', '118')} END * 0.001 AS DECIMAL(12, 3)) AS campaign_net
+FROM enriched WHERE is_campaign_key
+""")
+
+REDEEMED_POINTS_VALUE_SQL = _with(f"""
+SELECT {BASKET_KEY}, points_redeemed_copied AS points_redeemed,
+  CAST(coalesce({_hround('CAST(points_redeemed_copied AS BIGINT) * 2625', '100')}, 0) * 0.001 AS DECIMAL(12, 3)) AS points_value
+FROM enriched
+""")
+
+REDEEMABLE_MATERIALS_SQL = _with(f"""
+SELECT {BASKET_KEY},
+  EXISTS (SELECT 1 FROM enriched p WHERE p.publishable AND p.day = e.day AND p.material = e.material) AS redeemable
+FROM enriched e
+""")
+
+DOUBLE_COUNTED_POS_POINTS_SQL = _with("""
+SELECT ticket, material, count(*) AS basket_rows,
+  count(DISTINCT card) + max(CASE WHEN card IS NULL THEN 1 ELSE 0 END) AS cards,
+  max(points_redeemed_copied) AS points_redeemed_copied,
+  CAST(sum(points_redeemed_copied) AS BIGINT) AS points_redeemed_summed
+FROM enriched GROUP BY ticket, material HAVING count(*) > 1
+""")
+
+CONFLICTING_POS_ROWS_SQL = _with("""
+SELECT s.ticket, s.material, count(*) AS versions,
+  any_value(p.points_redeemed) AS chosen_points_redeemed,
+  any_value(p.pos_points_earned) AS chosen_points_earned,
+  any_value(p.promo_units) AS chosen_promo_units,
+  min(s.points_redeemed) AS min_points_redeemed, max(s.points_redeemed) AS max_points_redeemed
+FROM staged s JOIN pos_pick p ON s.ticket = p.ticket AND s.material = p.material
+WHERE s.is_redemption
+GROUP BY s.ticket, s.material HAVING count(*) >= 2
+""")
+
+POS_SALES_REDEMPTION_MISMATCH_SQL = _with("""
+SELECT day, CASE WHEN day IS NOT NULL THEN substr(ticket, 1, 4) END AS store,
+  count(*) FILTER (WHERE coalesce(is_loyalty, false) AND NOT coalesce(in_pos, false)) AS loyalty_not_in_pos,
+  count(*) FILTER (WHERE coalesce(is_loyalty, false) AND coalesce(pos_non_redemption, false)) AS loyalty_as_non_redemption,
+  count(*) FILTER (WHERE pos_red AND NOT coalesce(is_loyalty, false)) AS pos_redemption_no_promo,
+  count(*) FILTER (WHERE coalesce(valid, false)) AS valid
+FROM (
+  SELECT coalesce(r.ticket, k.ticket) AS ticket, coalesce(r.material, k.material) AS material,
+    TRY_CAST(substr(coalesce(r.ticket, k.ticket), 6, 8) AS INTEGER) AS day,
+    r.is_loyalty, r.in_pos, r.pos_non_redemption, r.valid, k.marker IS NOT NULL AS pos_red
+  FROM recon r
+  FULL OUTER JOIN (SELECT DISTINCT ticket, material, true AS marker FROM keyed
+                   WHERE promo = 1 OR points_redeemed > 0) k
+    ON r.ticket = k.ticket AND r.material = k.material
+)
+GROUP BY 1, 2
+""")
+
+CAMPAIGN_LOYALTY_OVERLAP_SQL = _with("""
+SELECT a.ticket, a.material, CAST(sum(a.ldn_milli) * 0.001 AS DECIMAL(18, 3)) AS loyalty_discount_net,
+  CAST(sum(a.allocated_milli) * 0.001 AS DECIMAL(18, 3)) AS allocated,
+  CAST(any_value(c.campaign_discount) AS DECIMAL(14, 2)) AS campaign_discount
+FROM allocated a
+JOIN recon r ON a.ticket = r.ticket AND a.material = r.material AND r.valid AND r.is_campaign
+LEFT JOIN campaign c ON a.ticket = c.ticket AND a.material = c.material
+GROUP BY a.ticket, a.material
+""")
+
+LEDGER_ALLOCATION_GAP_SQL = _with("""
+SELECT b.day, CAST(t.target AS DECIMAL(12, 2)) AS target, CAST(b.base_cents * 0.01 AS DECIMAL(12, 2)) AS base,
+  CAST(coalesce(v.allocated_valid, 0) * 0.001 AS DECIMAL(18, 3)) AS allocated_valid,
+  CAST(coalesce(v.allocated_campaign, 0) * 0.001 AS DECIMAL(18, 3)) AS allocated_campaign,
+  CAST(coalesce(p.published, 0) AS DECIMAL(18, 3)) AS published,
+  CAST(t.target - coalesce(p.published, 0) AS DECIMAL(18, 3)) AS gap,
+  CAST(CASE WHEN b.base_cents = 0 AND t.target IS NOT NULL THEN t.target ELSE 0 END AS DECIMAL(12, 2)) AS unallocated
+FROM base b JOIN target t ON b.day = t.day
+LEFT JOIN (
+  SELECT day, sum(allocated_milli) AS allocated_valid,
+    sum(CASE WHEN is_campaign_key THEN allocated_milli END) AS allocated_campaign
+  FROM allocated WHERE valid GROUP BY day
+) v ON b.day = v.day
+LEFT JOIN (SELECT day, sum(discount_net) AS published FROM redemption GROUP BY day) p ON b.day = p.day
+""")
+
+LEDGER_STORE_DAY_BALANCE_SQL = _with("""
+SELECT coalesce(l.day, c.day) AS day, coalesce(l.store_sk, c.store_sk) AS store_sk,
+  CAST(-l.ln AS DECIMAL(18, 2)) AS ledger_loyalty,
+  CAST(coalesce(c.computed_milli, 0) * 0.001 AS DECIMAL(18, 3)) AS computed,
+  CAST(-l.ln - coalesce(c.computed_milli, 0) * 0.001 AS DECIMAL(18, 3)) AS difference
+FROM (
+  SELECT day, store_sk, sum(loyalty_net) AS ln FROM ledger_entries
+  WHERE day IN (SELECT day FROM days) AND day IN (SELECT day FROM dim_day)
+    AND store_sk IN (SELECT store_sk FROM dim_store WHERE ledger_chain = 1)
+  GROUP BY day, store_sk
+) l
+FULL OUTER JOIN (
+  SELECT e.day, d.store_sk, sum(e.ldn_milli) AS computed_milli
+  FROM enriched e JOIN (SELECT rtrim(store, ' ') AS store, store_sk FROM dim_store) d ON e.store = d.store
+  GROUP BY e.day, d.store_sk
+) c ON l.day = c.day AND l.store_sk = c.store_sk
+""")
+
+POS_POINTS_AUDIT_SQL = _with(f"""
+SELECT * FROM (
+  SELECT p.ticket, p.pos_points, p.pos_point_values, n.natural_points,
+    p.pos_points - n.natural_points AS difference
+  FROM (SELECT ticket, max(pos_points_earned) AS pos_points, count(DISTINCT pos_points_earned) AS pos_point_values
+        FROM staged WHERE ticket IS NOT NULL GROUP BY ticket) p
+  JOIN (SELECT ticket, max(CASE WHEN ticket_total IS NULL THEN NULL
+                               WHEN customer_type = 1 THEN CAST({_cents('ticket_total')} // 750 AS INTEGER)
+                               ELSE 0 END) AS natural_points
+        FROM sales GROUP BY ticket) n ON p.ticket = n.ticket
+)
+WHERE difference <> 0 OR pos_point_values > 1 OR pos_points IS NULL
+""")
+
+IDENTIFIED_SALES_SHARE_SQL = _with("""
+SELECT day, store, CAST(sum(net) AS DECIMAL(18, 2)) AS net,
+  CAST(coalesce(sum(net) FILTER (WHERE customer_type = 1), 0) AS DECIMAL(18, 2)) AS identified_net,
+  CASE WHEN sum(net) = 0 THEN NULL
+       ELSE CAST(coalesce(sum(net) FILTER (WHERE customer_type = 1), 0) AS DOUBLE) / CAST(sum(net) AS DOUBLE) END AS share,
+  count(DISTINCT ticket) AS tickets,
+  count(DISTINCT ticket) FILTER (WHERE customer_type = 1) AS identified_tickets
+FROM sales GROUP BY day, store
+""")
+
+CASHIER_REDEMPTION_OUTLIERS_SQL = _with("""
+WITH lines AS (
+  SELECT store, cashier, ticket, material, bool_or(coalesce(points_redeemed > 0, false)) AS red
+  FROM keyed WHERE cashier IS NOT NULL AND material IS NOT NULL AND material <> ''
+  GROUP BY store, cashier, ticket, material
+), per AS (
+  SELECT store, cashier, count(*) AS lines, count(*) FILTER (WHERE red) AS redemption_lines,
+    CAST(count(*) FILTER (WHERE red) AS DOUBLE) / count(*) AS share
+  FROM lines GROUP BY store, cashier HAVING count(*) >= 20
+), stats AS (
+  SELECT store, avg(share) AS mean, stddev_pop(share) AS sd FROM per GROUP BY store
+)
+SELECT p.store, p.cashier, p.lines, p.redemption_lines, p.share, (p.share - s.mean) / s.sd AS z
+FROM per p JOIN stats s ON p.store = s.store
+WHERE s.sd > 0 AND (p.share - s.mean) / s.sd > 3
+""")
+
+MISSING_DIMENSION_KEYS_SQL = _with("""
+SELECT 'store' AS kind, store AS code, count(*) AS movements, CAST(sum(net) AS DECIMAL(18, 2)) AS net,
+  CAST(sum(points_accrued) AS DECIMAL(18, 3)) AS points_accrued
+FROM movements WHERE store IS NULL OR store NOT IN (SELECT rtrim(store, ' ') FROM dim_store) GROUP BY store
+UNION ALL
+SELECT 'material', material, count(*), CAST(sum(net) AS DECIMAL(18, 2)), CAST(sum(points_accrued) AS DECIMAL(18, 3))
+FROM movements WHERE material IS NULL OR material NOT IN (SELECT rtrim(material, ' ') FROM dim_material) GROUP BY material
+""")
+
+STORE_DAY_POINTS_SUMMARY_SQL = _with("""
+SELECT day, store,
+  CAST(coalesce(sum(points_accrued) FILTER (WHERE movement_type = '1'), 0) AS DECIMAL(18, 3)) AS points_accrued,
+  CAST(coalesce(sum(points_redeemed) FILTER (WHERE movement_type = '0'), 0) AS BIGINT) AS points_redeemed,
+  CAST(coalesce(sum(discount_gross) FILTER (WHERE movement_type = '0'), 0) AS DECIMAL(18, 2)) AS discount_gross,
+  CAST(coalesce(sum(discount_net) FILTER (WHERE movement_type = '0'), 0) AS DECIMAL(18, 3)) AS discount_net,
+  CAST(coalesce(sum(identified_net) FILTER (WHERE movement_type = '1'), 0) AS DECIMAL(18, 2)) AS identified_net,
+  CAST(coalesce(sum(net) FILTER (WHERE movement_type = '1'), 0) AS DECIMAL(18, 2)) AS net,
+  count(DISTINCT ticket) FILTER (WHERE movement_type = '1') AS tickets,
+  count(DISTINCT customer) FILTER (WHERE movement_type = '1') AS customers
+FROM movements GROUP BY day, store
+""")
+
+CUSTOMER_POINTS_BALANCE_SQL = _with("""
+SELECT customer, accrued AS points_accrued, redeemed AS points_redeemed,
+  CAST(accrued - redeemed AS DECIMAL(18, 3)) AS balance, tickets, first_day, last_day
+FROM (
+  SELECT customer,
+    CAST(coalesce(sum(points_accrued) FILTER (WHERE movement_type = '1'), 0) AS DECIMAL(18, 3)) AS accrued,
+    CAST(coalesce(sum(points_redeemed) FILTER (WHERE movement_type = '0'), 0) AS BIGINT) AS redeemed,
+    count(DISTINCT ticket) AS tickets, min(day) AS first_day, max(day) AS last_day
+  FROM movements WHERE customer IS NOT NULL GROUP BY customer
+)
+""")
+
+POINTS_LIABILITY_BY_MONTH_SQL = _with(f"""
+SELECT chain, month, accrued AS points_accrued, redeemed AS points_redeemed,
+  CAST(accrued - redeemed AS DECIMAL(18, 3)) AS net_points,
+  CAST({_hround('CAST((accrued - redeemed) * 1000 AS HUGEINT) * 2625', '1000000')} * 0.01 AS DECIMAL(18, 2)) AS liability_change
+FROM (
+  SELECT chain, month,
+    CAST(coalesce(sum(points_accrued) FILTER (WHERE movement_type = '1'), 0) AS DECIMAL(18, 3)) AS accrued,
+    CAST(coalesce(sum(points_redeemed) FILTER (WHERE movement_type = '0'), 0) AS BIGINT) AS redeemed
+  FROM movements GROUP BY chain, month
+)
+""")
+
+MOVEMENT_ROLLUP_SQL = _with("""
+SELECT CASE grouping_id(month, store, movement_type) WHEN 0 THEN 'month_store_type' WHEN 2 THEN 'month_type'
+            WHEN 6 THEN 'type' ELSE 'all' END AS level,
+  month, store, movement_type, count(*) AS rows, CAST(sum(net) AS DECIMAL(18, 2)) AS net,
+  CAST(sum(points_accrued) AS DECIMAL(18, 3)) AS points_accrued, CAST(sum(points_redeemed) AS BIGINT) AS points_redeemed,
+  CAST(sum(discount_net) AS DECIMAL(18, 3)) AS discount_net
+FROM movements
+GROUP BY GROUPING SETS ((month, store, movement_type), (month, movement_type), (movement_type), ())
+""")
+
+TOP_CUSTOMERS_BY_POINTS_SQL = _with("""
+SELECT store, CAST(rn AS INTEGER) AS rank, customer, points_accrued FROM (
+  SELECT store, customer, points_accrued,
+    row_number() OVER (PARTITION BY store ORDER BY points_accrued DESC, customer) AS rn
+  FROM (SELECT store, customer, CAST(sum(points_accrued) AS DECIMAL(18, 3)) AS points_accrued
+        FROM accrual WHERE customer IS NOT NULL GROUP BY store, customer)
+) WHERE rn <= 10
+""")
+
+TOP_REDEEMED_MATERIALS_SQL = _with("""
+SELECT t.month, CAST(t.rn AS INTEGER) AS rank, t.material, m.material_name, t.points_redeemed, t.discount_net, t.lines
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY points_redeemed DESC NULLS LAST, material) AS rn
+  FROM (SELECT month, material, CAST(sum(points_redeemed) AS BIGINT) AS points_redeemed,
+          CAST(sum(discount_net) AS DECIMAL(18, 3)) AS discount_net, count(*) AS lines
+        FROM redemption GROUP BY month, material)
+) t
+LEFT JOIN (SELECT rtrim(material, ' ') AS material, trim(material_name, ' ') AS material_name FROM material_master) m
+  ON t.material = m.material
+WHERE t.rn <= 20
+""")
+
+EXCLUDED_STORE_ACCRUAL_SQL = _with("""
+SELECT day, store, CAST(sum(points_accrued) AS DECIMAL(18, 3)) AS points_accrued,
+  CAST(sum(net) AS DECIMAL(18, 2)) AS net, CAST(sum(identified_net) AS DECIMAL(18, 2)) AS identified_net,
+  count(*) AS lines
+FROM accrual WHERE store IN ('X082', 'HCHO', 'MRFL', 'PZNT', 'S004') GROUP BY day, store
+""")
+
+REDEMPTION_RATE_BY_STORE_SQL = _with("""
+WITH ident AS (SELECT DISTINCT month, store, ticket FROM accrual WHERE customer_type = 1),
+red AS (SELECT DISTINCT month, store, ticket FROM redemption),
+rates AS (
+  SELECT i.month, i.store, count(*) AS identified_tickets, count(r.ticket) AS redeeming_tickets
+  FROM ident i LEFT JOIN red r ON i.month = r.month AND i.store = r.store AND i.ticket = r.ticket
+  GROUP BY i.month, i.store
+),
+pts AS (SELECT month, store, coalesce(sum(points_redeemed), 0) AS points_redeemed FROM redemption GROUP BY month, store)
+SELECT coalesce(a.month, p.month) AS month, coalesce(a.store, p.store) AS store,
+  CAST(coalesce(a.identified_tickets, 0) AS BIGINT) AS identified_tickets,
+  CAST(coalesce(a.redeeming_tickets, 0) AS BIGINT) AS redeeming_tickets,
+  CASE WHEN coalesce(a.identified_tickets, 0) = 0 THEN NULL
+       ELSE CAST(a.redeeming_tickets AS DOUBLE) / a.identified_tickets END AS rate,
+  CAST(coalesce(p.points_redeemed, 0) AS BIGINT) AS points_redeemed
+FROM rates a FULL OUTER JOIN pts p ON a.month = p.month AND a.store = p.store
+""")
+
+LATE_FEED_ROWS_SQL = """
+SELECT feed, day, count(*) AS rows,
+  count(*) FILTER (WHERE loaded_at >= start_ts + INTERVAL 30 HOUR) AS late_rows,
+  max(CAST(trunc((epoch(loaded_at) - epoch(start_ts)) / 3600) AS BIGINT)) AS max_delay_hours
+FROM (
+  SELECT 'pos' AS feed, day, loaded_at, strptime(CAST(day AS VARCHAR), '%Y%m%d') AS start_ts FROM pos_lines
+  UNION ALL
+  SELECT 'sales', day, loaded_at, strptime(CAST(day AS VARCHAR), '%Y%m%d') FROM sales_lines
+)
+GROUP BY feed, day
+"""
+
+_POS_COLUMNS = ("day, pos_store, sale_time, register, ticket_no, cashier, material, promo, pos_ticket_id, "
+                "gross, quantity, discount, pos_points_earned, points_redeemed, promo_units, loaded_at")
+_SALES_COLUMNS = ("day, chain, store, customer_type, customer, card, ticket, material, promo, gross, net, "
+                  "margin, quantity, discount, ticket_total, loaded_at")
+
+DUPLICATE_FEED_ROWS_SQL = f"""
+SELECT feed, day, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
+  CAST(sum(n) - count(*) AS BIGINT) AS extra_copies, count(*) FILTER (WHERE n > 1) AS repeated_groups
+FROM (
+  SELECT 'pos' AS feed, day, count(*) AS n FROM pos_lines GROUP BY {_POS_COLUMNS}
+  UNION ALL
+  SELECT 'sales' AS feed, day, count(*) AS n FROM sales_lines GROUP BY {_SALES_COLUMNS}
+)
+GROUP BY feed, day
+"""
+
+_POS_REJECT = """
+  try_strptime(lpad(CAST(day AS VARCHAR), 8, '0'), '%Y%m%d') IS NULL OR day < 10000101
+  OR register IS NULL OR ticket_no IS NULL OR sale_time IS NULL
+  OR NOT regexp_matches(sale_time, '^[0-9]{2}:[0-9]{2}')
+  OR material IS NULL OR rtrim(material, ' ') = ''
+"""
+
+POS_FEED_INGEST_SQL = f"""
+SELECT day, rtrim(pos_store, ' ') AS pos_store, sale_time, rtrim(register, ' ') AS register,
+  rtrim(ticket_no, ' ') AS ticket_no, rtrim(cashier, ' ') AS cashier, rtrim(material, ' ') AS material,
+  promo, pos_ticket_id, gross, quantity, discount, pos_points_earned, points_redeemed, promo_units, loaded_at
+FROM pos_lines WHERE NOT coalesce({_POS_REJECT}, true)
+"""
+
+_SALES_REJECT = """
+  ticket IS NULL OR rtrim(ticket, ' ') = '' OR material IS NULL OR rtrim(material, ' ') = ''
+  OR TRY_CAST(substr(rtrim(ticket, ' '), 6, 8) AS INTEGER) IS DISTINCT FROM day
+  OR (customer_type = 1 AND customer IS NULL)
+  OR gross IS NULL OR net IS NULL OR ticket_total IS NULL
+"""
+
+SALES_FEED_INGEST_SQL = f"""
+SELECT day, rtrim(chain, ' ') AS chain, rtrim(store, ' ') AS store, customer_type,
+  rtrim(customer, ' ') AS customer, rtrim(card, ' ') AS card, rtrim(ticket, ' ') AS ticket,
+  rtrim(material, ' ') AS material, promo, gross, net, margin, quantity, discount, ticket_total, loaded_at
+FROM sales_lines WHERE NOT coalesce({_SALES_REJECT}, true)
+"""
