@@ -103,12 +103,17 @@ def loyalty_keys(basket: DataFrame) -> DataFrame:
     )
 
 
+def campaign_lines(summary: DataFrame) -> DataFrame:
+    """Summary rows holding lines of a listed campaign promotion on a listed product."""
+    return summary.where("has_campaign")
+
+
 def campaign_discounts(summary: DataFrame) -> DataFrame:
     """Campaign discount per (ticket, material) of listed promotions on listed products.
 
     Product eligibility does not apply here.
     """
-    return summary.where("has_campaign").groupBy("ticket", "material").agg(
+    return campaign_lines(summary).groupBy("ticket", "material").agg(
         F.sum("campaign_part").cast(E.MONEY).alias("campaign_discount")
     )
 

@@ -53,21 +53,24 @@ def _pick_struct() -> F.Column:
 
 
 def key_facts(
-    loyalty: DataFrame,
-    campaign: DataFrame,
     basket: DataFrame,
+    campaign_lines: DataFrame,
     pos_staged: DataFrame,
     days: DataFrame,
 ) -> DataFrame:
     """Per (ticket, material): membership flags, the chosen POS redemption row and the
-    campaign discount, from one aggregation over a tagged union of the key sets."""
+    campaign discount, from one aggregation over a tagged union of the key sets.
+
+    The sets enter as rows, not as pre-aggregated keys: basket rows carry the sales
+    and loyalty tags, campaign rows of the sales summary carry their discount, and
+    staged POS lines carry the POS tags and the redemption row to copy.
+    """
     run_days = F.broadcast(days.select(F.col("day").alias("_ticket_day")))
     pos = pos_staged.select("ticket", "material", "is_redemption", "points_redeemed", "pos_points_earned",
                             "promo_units", E.ticket_day("ticket").alias("_ticket_day"))
     parts = [
-        _tagged(loyalty, {"t_loyalty": True}),
-        _tagged(campaign, {"t_campaign": True}, campaign_discount=F.col("campaign_discount")),
-        _tagged(basket.select(*KEY), {"t_sales": True}),
+        _tagged(basket, {"t_sales": True, "t_loyalty": F.col("loyalty_lines") > 0}),
+        _tagged(campaign_lines, {"t_campaign": True}, campaign_discount=F.col("campaign_part")),
         _tagged(pos, {"t_pos": True, "t_non_red": ~F.col("is_redemption")},
                 pick=F.when(F.col("is_redemption"), _pick_struct())),
     ]

@@ -75,7 +75,7 @@ class Stages:
     # Reconciliation
     @cached_property
     def facts(self) -> DataFrame:
-        return R.key_facts(self.loyalty, self.campaign, self.basket, self.pos_staged, self.days)
+        return R.key_facts(self.basket, B.campaign_lines(self.summary), self.pos_staged, self.days)
 
     @cached_property
     def recon(self) -> DataFrame:
