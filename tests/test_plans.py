@@ -23,6 +23,7 @@ def test_load_plan_is_jvm_only_and_without_cartesian_products(spark, data_dir):
 
 
 def test_day_and_chain_filters_reach_the_sales_scan(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     stages = Stages(Inputs.from_parquet(spark, os.path.join(data_dir, "sf0.001")), LoadConfig(start_day=20240401, end_day=20240407))
     plan = _plan(stages.basket)
     scan = [line for line in plan.splitlines() if "sales_lines.parquet" in line][0]
