@@ -56,8 +56,12 @@ def fact_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pos_feed_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Write the staged feed and its control figure; return the staged rows."""
     inputs = Inputs.from_parquet(spark, root)
-    return L.stage_pos(spark, inputs, DEFAULT, _targets(spark, "pos_feed_staging"))
+    targets = _targets(spark, "pos_feed_staging")
+    staged = L.stage_pos(spark, inputs, DEFAULT, targets)
+    sinks.write_snapshot(L.pos_control_figure(staged), targets.control)
+    return staged
 
 
 def points_accrual(spark: SparkSession, root: str) -> DataFrame:

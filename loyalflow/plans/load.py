@@ -86,6 +86,10 @@ class Targets:
     def progress(self) -> str:
         return f"{self.root}/progress"
 
+    @property
+    def control(self) -> str:
+        return f"{self.root}/control"
+
 
 @dataclass
 class LoadResult:
@@ -106,6 +110,11 @@ def stage_pos(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Tar
     return sinks.read_table(spark, targets.pos_staged, POS_STAGED_SCHEMA)
 
 
+def pos_control_figure(pos_staged: DataFrame) -> DataFrame:
+    """The staged feed's total of POS points earned, the control figure of the staging."""
+    return pos_staged.agg(F.coalesce(F.sum("pos_points_earned"), F.lit(0)).cast("bigint").alias("pos_points_earned"))
+
+
 def publish(stages: Stages, targets: Targets, days: list[int]) -> tuple[DataFrame, DataFrame]:
     """Replace the run's movements slices, then build and replace its fact slices."""
     spark = stages.inputs.pos_lines.sparkSession
@@ -138,7 +147,8 @@ def run_load(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targ
     redemption = spark.read.parquet(targets.redemption)
     stages = _with_outputs(stages, accrual, redemption)
     published, fact_rows = publish(stages, targets, days)
-    control = control_totals(pos_staged, enriched, redemption, accrual, stages.target)
+    sinks.write_snapshot(control_totals(pos_staged, enriched, redemption, accrual, stages.target), targets.control)
+    control = spark.read.parquet(targets.control)
     return LoadResult(fact=fact_rows.select(*U.FACT_COLUMNS), movements=published, control=control, stages=stages)
 
 
