@@ -55,6 +55,9 @@ class LoadConfig:
     start_day: int | None = None
     end_day: int | None = None
     excluded_stores: tuple[str, ...] = EXCLUDED_STORES
+    # A valid redemption needs the key in the POS feed; with this set it needs a POS
+    # redemption line (promotion or points spent), not just any POS line.
+    require_pos_redemption: bool = False
 
     @property
     def chain(self) -> str:

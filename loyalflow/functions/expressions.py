@@ -63,6 +63,15 @@ def ticket_key(store, day, register, ticket_no, sale_time) -> Column:
     )
 
 
+def line_key(ticket="ticket", material="material") -> Column:
+    """Display key of a ticket line: ticket and product concatenated without a separator.
+
+    Joins never use it (two different lines can share a concatenation); they compare
+    the two columns.
+    """
+    return F.concat(col(ticket), col(material))
+
+
 def ticket_day(ticket: str | Column = "ticket") -> Column:
     """The sale day embedded in a ticket key (characters 6 to 13), NULL if unreadable."""
     return F.substring(col(ticket), 6, 8).try_cast("int")

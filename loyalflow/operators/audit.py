@@ -33,16 +33,20 @@ def _redemption():
     return F.col("movement_type") == F.lit("0")
 
 
-def ticket_rollup(enriched: DataFrame) -> DataFrame:
-    """Ticket-level totals at the load's own grain, which also splits by basket-row net."""
+def ticket_rollup(enriched: DataFrame, true_ticket_grain: bool = False) -> DataFrame:
+    """Ticket-level totals at the load's own grain, which also splits by basket-row net.
+
+    With ``true_ticket_grain`` the basket-row net value is not a grouping key, so each
+    (ticket, customer, card, points) combination gives one row.
+    """
     keys = ["day", "month", "chain", "customer_type", "store", "customer", "ticket", "card",
-            "natural_points", "pos_points_earned", "net"]
+            "natural_points", "pos_points_earned"] + ([] if true_ticket_grain else ["net"])
     grouped = enriched.groupBy(*keys).agg(
         F.sum("net").alias("_net"), F.sum("margin").alias("_margin"), F.sum("gross").alias("_gross"),
         F.sum("discount").alias("_discount"), F.sum("points_accrued").alias("points_accrued"),
     )
     return grouped.select(
-        *keys[:-1],
+        *[k for k in keys if k != "net"],
         F.col("_net").cast(E.MONEY).alias("net"),
         F.when(F.col("customer_type") == F.lit(C.IDENTIFIED_CUSTOMER), F.col("_net"))
         .otherwise(E.zero(E.MONEY)).cast(E.MONEY).alias("identified_net"),

@@ -57,6 +57,7 @@ def key_facts(
     campaign_lines: DataFrame,
     pos_staged: DataFrame,
     days: DataFrame,
+    require_pos_redemption: bool = False,
 ) -> DataFrame:
     """Per (ticket, material): membership flags, the chosen POS redemption row and the
     campaign discount, from one aggregation over a tagged union of the key sets.
@@ -90,7 +91,8 @@ def key_facts(
     )
     in_universe = F.col("t_loyalty") | F.col("t_campaign") | F.col("t_universe_pos")
     other = F.col("t_sales") & ~(F.col("t_loyalty") | F.col("t_campaign"))
-    valid = in_universe & F.col("t_loyalty") & F.col("t_sales") & F.col("t_pos") & ~other
+    pos_evidence = F.col("pick").isNotNull() if require_pos_redemption else F.col("t_pos")
+    valid = in_universe & F.col("t_loyalty") & F.col("t_sales") & pos_evidence & ~other
     return agg.select(
         *KEY,
         in_universe.alias("in_universe"),

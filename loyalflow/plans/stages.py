@@ -75,7 +75,8 @@ class Stages:
     # Reconciliation
     @cached_property
     def facts(self) -> DataFrame:
-        return R.key_facts(self.basket, B.campaign_lines(self.summary), self.pos_staged, self.days)
+        return R.key_facts(self.basket, B.campaign_lines(self.summary), self.pos_staged, self.days,
+                           require_pos_redemption=self.cfg.require_pos_redemption)
 
     @cached_property
     def recon(self) -> DataFrame:

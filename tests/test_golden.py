@@ -257,3 +257,20 @@ def test_equal_weights_keep_rounding_residual(spark):
     ledger = ((1, DAY, 1, D("0"), D("-10.00"), None),)
     stages = Stages(golden_inputs(spark, sales=sales, pos=pos, ledger=ledger), CFG)
     assert sorted(r.allocated for r in stages.allocated.collect()) == [D("3.333")] * 3
+
+
+def test_requiring_a_pos_redemption_line(spark):
+    """K1/M2 has only a non-redemption POS line: valid by default, not when required."""
+    strict = Stages(golden_inputs(spark), LoadConfig(start_day=DAY, end_day=DAY, require_pos_redemption=True))
+    valid = {(r.ticket, r.material) for r in strict.enriched.where("valid").collect()}
+    assert valid == {(K1, M1), (K3, MG)}
+
+
+def test_true_ticket_grain_rollup(stages):
+    from loyalflow.operators.audit import ticket_rollup
+
+    rows = ticket_rollup(stages.enriched, true_ticket_grain=True).collect()
+    grain = {(r.ticket, r.customer, r.card, r.natural_points, r.pos_points_earned): r.net for r in rows}
+    assert len(grain) == len(rows) == 7
+    # K1's lines differ only in the POS points copied to them (15 on the redeemed line).
+    assert grain[(K1, "C1", "C1", 15, 15)] == D("50.00") and grain[(K1, "C1", "C1", 15, 0)] == D("59.00")
