@@ -34,6 +34,21 @@ def _stages(spark: SparkSession, root: str, cfg: LoadConfig = DEFAULT) -> Stages
     return Stages(Inputs.from_parquet(spark, root), cfg)
 
 
+def _shared_stages(spark: SparkSession, root: str, cfg: LoadConfig = DEFAULT) -> Stages:
+    """Stages whose enriched basket is written once to the shared folder and read back.
+
+    For jobs that use the basket in several branches (allocation and its base, accrual
+    and redemption), so the basket and its reconciliation are computed once.
+    """
+    stages = _stages(spark, root, cfg)
+    path = sinks.fresh_folder(spark, "enriched_basket")
+    sinks.write_snapshot(stages.enriched, path)
+    enriched = spark.read.parquet(path)
+    stages.__dict__["enriched"] = enriched
+    stages.__dict__["basket"] = enriched
+    return stages
+
+
 def _targets(spark: SparkSession, name: str) -> L.Targets:
     return L.Targets(sinks.fresh_folder(spark, name))
 
@@ -72,12 +87,12 @@ def points_accrual(spark: SparkSession, root: str) -> DataFrame:
 
 def points_redemption(spark: SparkSession, root: str) -> DataFrame:
     targets = _targets(spark, "points_redemption")
-    sinks.write_snapshot(_stages(spark, root).redemption, targets.redemption)
+    sinks.write_snapshot(_shared_stages(spark, root).redemption, targets.redemption)
     return spark.read.parquet(targets.redemption).select(*U.REDEMPTION_COLUMNS)
 
 
 def control_totals(spark: SparkSession, root: str) -> DataFrame:
-    s = _stages(spark, root)
+    s = _shared_stages(spark, root)
     return _control_totals(s.pos_staged, s.basket, s.redemption, s.accrual, s.target)
 
 
@@ -209,7 +224,7 @@ def allocation_base(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discount_allocation(spark: SparkSession, root: str) -> DataFrame:
-    return A.discount_allocation(_stages(spark, root).allocated)
+    return A.discount_allocation(_shared_stages(spark, root).allocated)
 
 
 # Diagnostics over the basket and the reconciliation
@@ -258,12 +273,12 @@ def pos_sales_redemption_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_loyalty_overlap(spark: SparkSession, root: str) -> DataFrame:
-    s = _stages(spark, root)
+    s = _shared_stages(spark, root)
     return Au.campaign_loyalty_overlap(s.allocated, s.recon, s.campaign)
 
 
 def ledger_allocation_gap(spark: SparkSession, root: str) -> DataFrame:
-    s = _stages(spark, root)
+    s = _shared_stages(spark, root)
     return Au.ledger_allocation_gap(s.allocated, s.base, s.target, s.redemption)
 
 
@@ -290,24 +305,24 @@ def cashier_redemption_outliers(spark: SparkSession, root: str) -> DataFrame:
 # Reports over the published movements
 
 def missing_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
-    s = _stages(spark, root)
+    s = _shared_stages(spark, root)
     return Au.missing_dimension_keys(s.movements, s.inputs.dim_store, s.inputs.dim_material)
 
 
 def store_day_points_summary(spark: SparkSession, root: str) -> DataFrame:
-    return Au.store_day_points_summary(_stages(spark, root).movements)
+    return Au.store_day_points_summary(_shared_stages(spark, root).movements)
 
 
 def customer_points_balance(spark: SparkSession, root: str) -> DataFrame:
-    return Au.customer_points_balance(_stages(spark, root).movements)
+    return Au.customer_points_balance(_shared_stages(spark, root).movements)
 
 
 def points_liability_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return Au.points_liability_by_month(_stages(spark, root).movements)
+    return Au.points_liability_by_month(_shared_stages(spark, root).movements)
 
 
 def movement_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return Au.movement_rollup(_stages(spark, root).movements)
+    return Au.movement_rollup(_shared_stages(spark, root).movements)
 
 
 def top_customers_by_points(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +330,7 @@ def top_customers_by_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_redeemed_materials(spark: SparkSession, root: str) -> DataFrame:
-    s = _stages(spark, root)
+    s = _shared_stages(spark, root)
     return Au.top_redeemed_materials(s.redemption, s.inputs.material_master, k=20)
 
 
@@ -325,7 +340,7 @@ def excluded_store_accrual(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redemption_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
-    s = _stages(spark, root)
+    s = _shared_stages(spark, root)
     return Au.redemption_rate_by_store(s.accrual, s.redemption)
 
 
