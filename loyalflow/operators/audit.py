@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,6 +161,25 @@ def customer_points_balance(movement_rows: DataFrame) -> DataFrame:
     )
 
 
+def points_balance_history(movement_rows: DataFrame) -> DataFrame:
+    """Running points balance per identified customer and day: accrued minus redeemed,
+    cumulated over the run's days.
+
+    Movements are first reduced to one row per (customer, day), so the running sum's
+    window holds at most one row per run day for each customer.
+    """
+    daily = movement_rows.where(F.col("customer").isNotNull()).groupBy("customer", "day").agg(
+        F.coalesce(F.sum(F.when(_accrual(), F.col("points_accrued"))), F.lit(0)).cast(D18_3).alias("points_accrued"),
+        F.coalesce(F.sum(F.when(_redemption(), F.col("points_redeemed"))), F.lit(0)).cast("bigint").alias("points_redeemed"),
+    )
+    running = Window.partitionBy("customer").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = (F.col("points_accrued") - F.col("points_redeemed")).cast(D18_3)
+    return daily.select(
+        "customer", "day", "points_accrued", "points_redeemed",
+        F.sum(change).over(running).cast(D18_3).alias("balance"),
+    )
+
+
 def top_customers_by_points(accrual: DataFrame, k: int = 10) -> DataFrame:
     per = accrual.where(F.col("customer").isNotNull()).groupBy("store", "customer").agg(
         F.sum("points_accrued").cast(D18_3).alias("points_accrued")

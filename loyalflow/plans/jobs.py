@@ -317,6 +317,10 @@ def customer_points_balance(spark: SparkSession, root: str) -> DataFrame:
     return Au.customer_points_balance(_shared_stages(spark, root).movements)
 
 
+def points_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    return Au.points_balance_history(_shared_stages(spark, root).movements)
+
+
 def points_liability_by_month(spark: SparkSession, root: str) -> DataFrame:
     return Au.points_liability_by_month(_shared_stages(spark, root).movements)
 

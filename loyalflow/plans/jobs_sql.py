@@ -736,3 +736,15 @@ SELECT day, rtrim(chain, ' ') AS chain, rtrim(store, ' ') AS store, customer_typ
   rtrim(material, ' ') AS material, promo, gross, net, margin, quantity, discount, ticket_total, loaded_at
 FROM sales_lines WHERE NOT coalesce({_SALES_REJECT}, true)
 """
+
+POINTS_BALANCE_HISTORY_SQL = _with("""
+SELECT customer, day, points_accrued, points_redeemed,
+  CAST(sum(points_accrued - points_redeemed) OVER (PARTITION BY customer ORDER BY day
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18, 3)) AS balance
+FROM (
+  SELECT customer, day,
+    CAST(coalesce(sum(points_accrued) FILTER (WHERE movement_type = '1'), 0) AS DECIMAL(18, 3)) AS points_accrued,
+    CAST(coalesce(sum(points_redeemed) FILTER (WHERE movement_type = '0'), 0) AS BIGINT) AS points_redeemed
+  FROM movements WHERE customer IS NOT NULL GROUP BY customer, day
+)
+""")
