@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import duck_rows, rows_of
+from support import duck_rows, rows_of
 from loyalflow.plans import jobs, jobs_sql
 
 PAIRS = sorted(
