@@ -11,11 +11,6 @@ from loyalflow.functions import expressions as E
 from loyalflow.operators.scope import restrict_to_days, scoped_stores
 from loyalflow.sources.tables import clean, rtrim_columns
 
-POS_KEY_COLUMNS = [
-    "day", "month", "store", "pos_store", "register", "ticket_no", "sale_time", "ticket",
-    "material", "promo", "pos_points_earned", "points_redeemed", "promo_units",
-]
-
 CLEAN_COLUMNS = [
     "day", "month", "store", "pos_store", "register", "ticket_no", "sale_time", "ticket",
     "material", "pos_points_earned", "points_redeemed", "promo_units",

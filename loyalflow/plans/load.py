@@ -11,6 +11,7 @@ after a stop leaves exactly one copy of each run slice.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,15 +229,12 @@ def upsert_late_rows(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targe
     if days:
         # Contiguous runs of touched days share one load; a load replaces exactly its days.
         for start, end in _runs(days):
-            sub = cfg.for_days(start, end)
-            result = run_load(spark, inputs, sub, targets)
-            del result
+            run_load(spark, inputs, cfg.for_days(start, end), targets)
     return sinks.read_table(spark, targets.movements, MOVEMENT_SCHEMA)
 
 
 def _runs(days: list[int]) -> list[tuple[int, int]]:
     """Group sorted yyyymmdd keys into (first, last) runs of consecutive calendar days."""
-    from datetime import date, timedelta
 
     def as_date(d: int) -> date:
         return date(d // 10000, d // 100 % 100, d % 100)
