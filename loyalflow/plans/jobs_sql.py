@@ -748,3 +748,23 @@ FROM (
   FROM movements WHERE customer IS NOT NULL GROUP BY customer, day
 )
 """)
+
+
+def run_ctes_for(chain_name: str) -> str:
+    """The run's CTEs for another chain: its name, sales chain code and ledger chain."""
+    code, ledger = ("01", 1) if chain_name == "ALPHA" else ("02", 2)
+    return (
+        RUN_CTES.replace("'ALPHA'", f"'{chain_name}'")
+        .replace("'01'", f"'{code}'")
+        .replace("ledger_chain = 1", f"ledger_chain = {ledger}")
+    )
+
+
+# Both chains published over every calendar day; the reload leaves one copy of each slice.
+DAY_SLICE_RELOAD_SQL = f"""
+WITH alpha AS (WITH {run_ctes_for("ALPHA")} SELECT chain, day, movement_type FROM movements),
+beta AS (WITH {run_ctes_for("BETA")} SELECT chain, day, movement_type FROM movements)
+SELECT chain, day, movement_type, count(*) AS rows
+FROM (SELECT * FROM alpha UNION ALL SELECT * FROM beta)
+GROUP BY chain, day, movement_type
+"""
