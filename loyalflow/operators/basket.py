@@ -32,26 +32,52 @@ def scan_sales(sales_lines: DataFrame, days: DataFrame, cfg: LoadConfig) -> Data
     return sales.where(F.col("chain") == F.lit(cfg.chain))
 
 
+def _units(c, scale: int):
+    """A fixed-scale decimal as its exact count of smallest units (cents, thousandths)."""
+    return (E.col(c) * F.lit(10 ** scale)).cast("long")
+
+
+def _from_units(total, scale: int, dtype: T.DecimalType):
+    """Back from a long count of smallest units to the exact decimal."""
+    return (total.cast(T.DecimalType(20, 0)) / F.lit(10 ** scale)).cast(dtype)
+
+
 def sales_summary(sales: DataFrame) -> DataFrame:
     """The chain's sales lines summed per basket key, before eligibility.
 
     The sales stage is scanned and shuffled once: eligibility, the basket, the
     loyalty keys and the campaign discounts all derive from this one aggregate,
     whose grouping keys include day, material, ticket and customer type. Map-side
-    partial aggregation shrinks it before the shuffle.
+    partial aggregation shrinks it before the shuffle. Money and quantities are
+    summed as exact long counts of cents and thousandths, which keeps the
+    aggregation buffers fixed-width and fast, and converted back to decimals once
+    per group.
     """
     is_loyalty = F.col("promo") == F.lit(C.LOYALTY_PROMO)
     is_campaign = F.col("promo").isin(list(C.CAMPAIGN_PROMOS)) & F.col("material").isin(list(C.CAMPAIGN_MATERIALS))
-    return sales.groupBy(*BASKET_KEY).agg(
-        F.sum("gross").cast(E.MONEY).alias("gross"),
-        F.sum("net").cast(E.MONEY).alias("net"),
-        F.sum("margin").cast(E.MONEY).alias("margin"),
-        F.sum("quantity").cast(E.QTY).alias("quantity"),
-        F.sum("discount").cast(E.MONEY).alias("discount"),
-        F.coalesce(F.sum(F.when(is_loyalty, F.col("discount"))), F.lit(0)).cast(E.MONEY).alias("loyalty_discount"),
+    discount_cents = _units("discount", 2)
+    summed = sales.groupBy(*BASKET_KEY).agg(
+        F.sum(_units("gross", 2)).alias("_gross"),
+        F.sum(_units("net", 2)).alias("_net"),
+        F.sum(_units("margin", 2)).alias("_margin"),
+        F.sum(_units("quantity", 3)).alias("_quantity"),
+        F.sum(discount_cents).alias("_discount"),
+        F.sum(F.when(is_loyalty, discount_cents)).alias("_loyalty"),
         F.count(F.when(is_loyalty, 1)).alias("loyalty_lines"),
         F.bool_or(F.coalesce(is_campaign, F.lit(False))).alias("has_campaign"),
-        F.sum(F.when(is_campaign, F.col("discount"))).alias("campaign_part"),
+        F.sum(F.when(is_campaign, discount_cents)).alias("_campaign"),
+    )
+    return summed.select(
+        *BASKET_KEY,
+        _from_units(F.col("_gross"), 2, E.MONEY).alias("gross"),
+        _from_units(F.col("_net"), 2, E.MONEY).alias("net"),
+        _from_units(F.col("_margin"), 2, E.MONEY).alias("margin"),
+        _from_units(F.col("_quantity"), 3, E.QTY).alias("quantity"),
+        _from_units(F.col("_discount"), 2, E.MONEY).alias("discount"),
+        _from_units(F.coalesce(F.col("_loyalty"), F.lit(0)), 2, E.MONEY).alias("loyalty_discount"),
+        "loyalty_lines",
+        "has_campaign",
+        _from_units(F.col("_campaign"), 2, E.MONEY).alias("campaign_part"),
     )
 
 
