@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyalflow.llm.text import mix, n_grams, split_words
+from loyalflow.llm.text import mix, n_grams, null_ids, split_words, with_ids
 from loyalflow.operators.graph import connected_components
 from loyalflow.sources.sinks import shared_root
 
@@ -128,8 +128,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     left, all of them are compared; until then a band's hub, compared with all, leaves.
     """
     shared_root(documents.sparkSession)
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = docs.mapInPandas(_sketched, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
+    docs = with_ids(documents)
+    rows = null_ids(docs.mapInPandas(_sketched, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")).checkpoint()
     classes = (
         rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         .groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))

@@ -11,6 +11,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Stands for a null id in pandas, whose integer columns hold no nulls.
+NO_ID = -(1 << 63)
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
@@ -21,6 +26,17 @@ _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 
 
+def with_ids(documents: DataFrame, **columns: Column) -> DataFrame:
+    """``doc_id``, ``text`` and the given columns of ``documents``, with ``NO_ID`` for null ids."""
+    doc_id = F.coalesce(documents["doc_id"].cast("long"), F.lit(NO_ID))
+    return documents.select(doc_id.alias("doc_id"), documents["text"], *(c.alias(n) for n, c in columns.items()))
+
+
+def null_ids(result: DataFrame) -> DataFrame:
+    """``result`` with null ids again where ``with_ids`` put a number."""
+    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
 class Words(NamedTuple):
     """Words of a batch of texts, in order: the text's position, the hash, and the byte span in ``data``."""
 
