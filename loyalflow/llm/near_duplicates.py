@@ -147,12 +147,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     postings = crowded.select("band", "node", F.col("node").alias("component"))
     links = None
     while True:
-        bands = postings.groupBy("band").agg(
-            F.min("node").alias("hub"), F.min_by("component", "node").alias("hub_component"),
-            F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("members"),
-        ).where(F.col("least") < F.col("most"))
+        bands = (
+            postings.groupBy("band", "component").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("node"))
+            .groupBy("band").agg(
+                F.min("node").alias("hub"), F.min_by("component", "node").alias("hub_component"),
+                ((F.sum("members") ** 2 - F.sum(F.col("members") ** 2)) / 2).alias("pairs"), F.sum("members").alias("members"),
+            ).where("pairs > 0")
+        )
         postings = postings.join(bands, on="band").checkpoint()
-        size = postings.agg(F.count(F.lit(1)), F.sum(F.col("members") - 1) / 2).first()
+        size = postings.agg(F.count(F.lit(1)), F.sum(F.col("pairs") / F.col("members"))).first()
         if not size[0]:
             break
         last = links is not None and size[1] <= PAIRS_PER_ROW * size[0]
