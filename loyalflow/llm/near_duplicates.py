@@ -29,7 +29,7 @@ from loyalflow.sources.sinks import shared_root
 BANDS, BAND_BINS = 36, 5
 BINS = BANDS * BAND_BINS
 #: All remaining pairs are compared once they are at most so many times the rows that hold them.
-PAIRS_PER_ROW = 8
+PAIRS_PER_ROW = 64
 
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 

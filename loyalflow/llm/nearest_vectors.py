@@ -22,7 +22,7 @@ from loyalflow.sources.sinks import shared_root
 
 SAMPLE = 20_000
 #: Vectors of an average list, vectors that a task scans at a time, and lists that a query looks into.
-LIST_ROWS, BLOCK_ROWS, PROBES = 2000, 4000, 22
+LIST_ROWS, BLOCK_ROWS, PROBES = 4000, 8000, 10
 MOST_LISTS = 4096
 COLUMNS = 16
 #: How far, in units of one by the root of the columns seen, a distance may come out below its estimate.
@@ -53,18 +53,22 @@ def _assign(batches: Iterator[pd.DataFrame], centres: np.ndarray, n: int) -> Ite
             yield batch.assign(lists=list(near.astype(np.int32)))
 
 
-def scan(query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, squares: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def scan(
+    query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, squares: np.ndarray, partial: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Positions and exact scores of candidates that may be among the ``k`` best for a query.
 
-    ``squares`` has the squared length of each candidate.
+    ``squares`` has the squared length of each candidate, ``partial`` its squared
+    distance from the query over the first block of columns.
     """
     size, own = len(query), query @ query
-    left, partial, least = np.arange(len(rotated)), np.zeros(len(rotated)), -np.inf
+    left, least = np.arange(len(rotated)), -np.inf
     for seen in range(COLUMNS, size, COLUMNS):
         if len(left) <= k:
             break
         columns = slice(seen - COLUMNS, seen)
-        partial = partial + ((rotated[left, columns] - rotated_query[columns]) ** 2).sum(axis=1)
+        if seen > COLUMNS:
+            partial = partial + ((rotated[left, columns] - rotated_query[columns]) ** 2).sum(axis=1)
         distance = partial * size / seen
         # Exact scores of the candidates that lead up to here tell what the others have to reach.
         leading = left[np.argpartition(distance - squares[left], k - 1)[:k]]
@@ -81,9 +85,12 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, turn: np.ndarray, k: i
         ids, own = vectors["vec_id"].to_numpy(), np.stack(vectors["vector"].to_list())
         rotated = own @ turn
         squares = (own**2).sum(axis=1)
+        first, begun = rotated[:, :COLUMNS], (rotated[:, :COLUMNS] ** 2).sum(axis=1)
         for query_id, query in zip(queries["vec_id"], queries["vector"], strict=True):
+            turned = query @ turn
+            partial = np.maximum(begun - 2 * (first @ turned[:COLUMNS]) + turned[:COLUMNS] @ turned[:COLUMNS], 0)
             # One more than wanted, as the query itself may be among the candidates.
-            at, scores = scan(query, query @ turn, own, rotated, squares, k + 1)
+            at, scores = scan(query, turned, own, rotated, squares, partial, k + 1)
             at, scores = at[ids[at] != query_id], scores[ids[at] != query_id]
             best = np.lexsort((ids[at], -scores))[:k]
             found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at[best]], "score": scores[best]}))
