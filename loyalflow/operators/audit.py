@@ -334,7 +334,7 @@ def late_feed_rows(pos_lines: DataFrame, sales_lines: DataFrame) -> DataFrame:
     feeds = pos_lines.select(F.lit("pos").alias("feed"), "day", "loaded_at").unionByName(
         sales_lines.select(F.lit("sales").alias("feed"), "day", "loaded_at")
     )
-    start = F.to_timestamp_ntz(F.col("day").cast("string"), F.lit("yyyyMMdd"))
+    start = F.try_to_date(F.col("day").cast("string"), "yyyyMMdd").cast("timestamp_ntz")
     cutoff = start + F.expr("INTERVAL 30 HOURS")
     rows = feeds.select("feed", "day", (F.col("loaded_at") >= cutoff).alias("late"),
                         F.timestamp_diff("HOUR", start, F.col("loaded_at")).cast("bigint").alias("delay"))
@@ -374,12 +374,13 @@ def campaign_loyalty_overlap(allocated: DataFrame, recon: DataFrame, campaign: D
 
 
 def redemption_rate_by_store(accrual: DataFrame, redemption: DataFrame) -> DataFrame:
-    identified = accrual.where(F.col("customer_type") == F.lit(C.IDENTIFIED_CUSTOMER)).select(
-        "month", "store", "ticket").distinct()
+    """Share of identified tickets with a redemption; store-months without such tickets have a NULL rate."""
+    identified = F.col("customer_type") == F.lit(C.IDENTIFIED_CUSTOMER)
+    tickets = accrual.groupBy("month", "store", "ticket").agg(F.coalesce(F.bool_or(identified), F.lit(False)).alias("_identified"))
     redeeming = redemption.select("month", "store", "ticket").distinct().withColumn("_r", F.lit(True))
-    rates = identified.join(redeeming, on=["month", "store", "ticket"], how="left").groupBy("month", "store").agg(
-        F.count(F.lit(1)).alias("identified_tickets"),
-        F.count(F.when(F.col("_r"), 1)).alias("redeeming_tickets"),
+    rates = tickets.join(redeeming, on=["month", "store", "ticket"], how="left").groupBy("month", "store").agg(
+        F.count_if(F.col("_identified")).alias("identified_tickets"),
+        F.count_if(F.col("_identified") & F.col("_r")).alias("redeeming_tickets"),
     )
     points = redemption.groupBy("month", "store").agg(
         F.coalesce(F.sum("points_redeemed"), F.lit(0)).cast("bigint").alias("points_redeemed")

@@ -108,11 +108,10 @@ def day_slice_reload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def range_backfill_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill, one day at a time, the span of days that the two feeds cover."""
+    """Backfill every calendar day, one day at a time."""
     inputs = Inputs.from_parquet(spark, root)
     targets = _targets(spark, "range_backfill_resume")
-    first, last = L.feed_day_span(inputs)
-    return L.backfill(spark, inputs, DEFAULT.for_days(first, last), targets)
+    return L.backfill(spark, inputs, DEFAULT, targets)
 
 
 # Scope

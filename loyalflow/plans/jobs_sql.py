@@ -664,11 +664,14 @@ FROM accrual WHERE store IN ('X082', 'HCHO', 'MRFL', 'PZNT', 'S004') GROUP BY da
 """)
 
 REDEMPTION_RATE_BY_STORE_SQL = _with("""
-WITH ident AS (SELECT DISTINCT month, store, ticket FROM accrual WHERE customer_type = 1),
+WITH tickets AS (
+  SELECT month, store, ticket, coalesce(bool_or(customer_type = 1), FALSE) AS identified FROM accrual GROUP BY month, store, ticket
+),
 red AS (SELECT DISTINCT month, store, ticket FROM redemption),
 rates AS (
-  SELECT i.month, i.store, count(*) AS identified_tickets, count(r.ticket) AS redeeming_tickets
-  FROM ident i LEFT JOIN red r ON i.month = r.month AND i.store = r.store AND i.ticket = r.ticket
+  SELECT i.month, i.store, count(*) FILTER (WHERE identified) AS identified_tickets,
+    count(r.ticket) FILTER (WHERE identified) AS redeeming_tickets
+  FROM tickets i LEFT JOIN red r ON i.month = r.month AND i.store = r.store AND i.ticket = r.ticket
   GROUP BY i.month, i.store
 ),
 pts AS (SELECT month, store, coalesce(sum(points_redeemed), 0) AS points_redeemed FROM redemption GROUP BY month, store)

@@ -11,9 +11,9 @@ after a stop leaves exactly one copy of each run slice.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,14 +181,22 @@ PROGRESS_SCHEMA = _schema_of(
 )
 
 
+def _clear(spark: SparkSession, targets: Targets, chain: str, days: list[int]) -> None:
+    """Empty the movements and fact slices of the given days, where the tables exist."""
+    for path, schema in ((targets.movements, MOVEMENT_SCHEMA), (targets.fact, FACT_SCHEMA)):
+        if sinks.path_exists(spark, path):
+            sinks.replace_slices(spark.createDataFrame([], schema), path, schema, chain, days)
+
+
 def backfill(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targets,
              max_days: int | None = None) -> DataFrame:
     """Load a range one day at a time, recording each completed day.
 
     Days already recorded as done for this chain are skipped, so a restart after a
     stop resumes at the first unfinished day; ``max_days`` bounds how many days one
-    invocation processes. Each day's slices are replaced before the day is recorded,
-    so a stop between the two only redoes that day. Returns the progress rows of the
+    invocation loads. Each day's slices are replaced before the day is recorded, so a
+    stop between the two only redoes that day. Days without rows in either feed need
+    no load: their slices are cleared and they are recorded all at once. Returns the progress rows of the
     range's run days.
     """
     progress_path = f"{targets.progress}/chain={cfg.chain}"
@@ -196,9 +204,16 @@ def backfill(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targ
         r[0] for r in sinks.read_table(spark, progress_path, PROGRESS_SCHEMA).where("done").select("day").collect()
     }
     days = run_days(Stages(inputs, cfg))
+    feeds = inputs.sales_lines.select("day").unionByName(inputs.pos_lines.select("day"))
+    filled = {r[0] for r in feeds.where(F.col("day").isin(days)).distinct().collect()} if days else set()
+    idle = [day for day in days if day not in done and day not in filled]
+    if idle:
+        _clear(spark, targets, cfg.chain, idle)
+        records = spark.createDataFrame([(day, True, 0, 0) for day in idle], PROGRESS_SCHEMA).coalesce(1)
+        records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(progress_path)
     processed = 0
     for day in days:
-        if day in done:
+        if day in done or day not in filled:
             continue
         if max_days is not None and processed >= max_days:
             break
@@ -212,40 +227,27 @@ def backfill(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targ
     return recorded.where(F.col("day").isin(days)).select(*PROGRESS_SCHEMA.fieldNames())
 
 
+def loaded_since(cutoff: datetime) -> Column:
+    """Rows loaded at or after ``cutoff``, a wall-clock time like the feeds' own, whatever the session's time zone."""
+    return F.col("loaded_at") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def upsert_late_rows(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targets,
-                     cutoff) -> DataFrame:
+                     cutoff: datetime) -> DataFrame:
     """Recompute only the (chain, day) slices that rows loaded at or after ``cutoff`` touch.
 
-    The touched days are the distinct sale days of late POS and sales rows of the
-    run range (bounded by the range). Each touched slice is recomputed from all
-    rows, so the table afterwards equals a full load; other slices stay untouched.
-    Returns the whole movements stage table.
+    A late row of the chain touches its own day, and each day on which its ticket has
+    sales, as a ticket can be booked on another day than it names. Touched slices are
+    computed from all rows of the range and replaced, so the table afterwards equals a
+    full load. Returns the whole movements stage table.
     """
-    late_pos = inputs.pos_lines.where(F.col("loaded_at") >= F.lit(cutoff)).select("day")
-    late_sales = inputs.sales_lines.where(F.col("loaded_at") >= F.lit(cutoff)).select("day")
     stages = Stages(inputs, cfg)
-    touched = late_pos.unionByName(late_sales).distinct().join(F.broadcast(stages.days.select("day")), "day", "left_semi")
-    days = sorted(r[0] for r in touched.collect())
+    late = Stages(inputs.replace(
+        pos_lines=inputs.pos_lines.where(loaded_since(cutoff)), sales_lines=inputs.sales_lines.where(loaded_since(cutoff)),
+    ), cfg)
+    rows = late.sales.select("day", "ticket").unionByName(late.pos_staged.select("day", "ticket"))
+    same_ticket = stages.sales.select("day", "ticket").join(rows.select("ticket").distinct(), on="ticket", how="left_semi")
+    days = sorted(r[0] for r in rows.select("day").unionByName(same_ticket.select("day")).distinct().collect())
     if days:
-        # Contiguous runs of touched days share one load; a load replaces exactly its days.
-        for start, end in _runs(days):
-            run_load(spark, inputs, cfg.for_days(start, end), targets)
+        publish(stages, targets, days)
     return sinks.read_table(spark, targets.movements, MOVEMENT_SCHEMA)
-
-
-def _runs(days: list[int]) -> list[tuple[int, int]]:
-    """Group sorted yyyymmdd keys into (first, last) runs of consecutive calendar days."""
-
-    def as_date(d: int) -> date:
-        return date(d // 10000, d // 100 % 100, d % 100)
-
-    runs: list[tuple[int, int]] = []
-    start = prev = days[0]
-    for d in days[1:]:
-        if as_date(d) - as_date(prev) == timedelta(days=1):
-            prev = d
-            continue
-        runs.append((start, prev))
-        start = prev = d
-    runs.append((start, prev))
-    return runs

@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def is_local(master: str) -> bool:
+    """Whether the driver and all tasks run in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local session), a fresh local folder is set as
-    the checkpoint directory, as a local test would do.
+    A local session that names none gets a fresh local folder. On a cluster each
+    machine would write to its own disk, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured is None and not is_local(sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loyalflow-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
