@@ -18,18 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyalflow.llm.text import mix, n_grams, null_ids, split_words, with_ids
 from loyalflow.operators.graph import connected_components
-from loyalflow.sources.sinks import shared_root
+from loyalflow.sources.sinks import fresh_folder
 
 #: Sets at a similarity of 0.8 agree in no band with a probability of (1 - 0.8 ** 5) ** 36, below one in a million.
 BANDS, BAND_BINS = 36, 5
 BINS = BANDS * BAND_BINS
 #: All remaining pairs are compared once they are at most so many times the rows that hold them.
 PAIRS_PER_ROW = 64
+#: Bins in which the sketches of a pair may differ by their two-bit marks. At a similarity of 0.8, more differ once in ten million pairs.
+MOST_DIFFERENT = 54
 
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 
@@ -79,19 +81,38 @@ def _fingerprints(doc: np.ndarray, hashes: np.ndarray, n_docs: int) -> tuple[np.
     return sums[0], sums[1]
 
 
+def _marks(bins: np.ndarray) -> np.ndarray:
+    """Two bits of every bin: the first bits of all bins in one half of the row's integers, the second bits in the other."""
+    planes = np.zeros((len(bins), 2, -(-BINS // 64) * 64), np.uint8)
+    for k in range(2):
+        planes[:, k, :BINS] = (bins >> np.uint64(k)) & np.uint64(1)
+    return np.packbits(planes, axis=2).reshape(len(bins), -1).view(np.int64)
+
+
+def _alike(one: str, other: str) -> Column:
+    """Whether two classes can have a similarity of 0.8, by the sizes of their sets and the marks of their sketches."""
+    half = -(-BINS // 64)
+    apart = [F.get(f"{one}_marks", F.lit(k)).bitwiseXOR(F.get(f"{other}_marks", F.lit(k))) for k in range(2 * half)]
+    different = sum((F.bit_count(apart[k].bitwiseOR(apart[half + k])) for k in range(half)), F.lit(0))
+    sizes = F.col(f"{one}_size"), F.col(f"{other}_size")
+    return (100 * F.least(*sizes) >= 80 * F.greatest(*sizes)) & (different <= MOST_DIFFERENT)
+
+
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for first in range(0, len(batch), 256):
             part = batch.iloc[first : first + 256]
             doc, hashes = shingle_sets(part["text"])
             counts = np.bincount(doc, minlength=len(part))
-            bins = sketch(doc, hashes, len(part)).reshape(len(part), BANDS, BAND_BINS)
+            bins = sketch(doc, hashes, len(part))
+            marks = list(_marks(bins))
+            bins = bins.reshape(len(part), BANDS, BAND_BINS)
             band = np.broadcast_to(_SEEDS[:BANDS], bins.shape[:2])
             for k in range(BAND_BINS):
                 band = mix(band * np.uint64(31) + bins[:, :, k])
             one, two = _fingerprints(doc, hashes, len(part))
             bands = [b if n else b[:0] for b, n in zip(band.view(np.int64), counts, strict=True)]
-            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": counts, "set_a": one, "set_b": two, "bands": bands})
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": counts, "set_a": one, "set_b": two, "bands": bands, "marks": marks})
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,29 +143,29 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     row without an id is kept, alone and with a null component. Repeated rows get
     equal results. Other columns are ignored.
 
-    Links are searched in rounds. A round compares every class with one hub of each
-    band that it shares and merges what is linked; bands whose members all belong to
-    one component need no more work. When few pairs from different components are
-    left, all of them are compared; until then a band's hub, compared with all, leaves.
+    Links are searched in rounds over bands that hold more than one component, each
+    with its smallest member as its hub. The first round compares every class with one
+    hub, which joins most of a large group at the price of one comparison each. When
+    few pairs from different components are left, those with like sketches are all
+    compared; until then every hub is compared with its whole band, and leaves it.
     """
-    shared_root(documents.sparkSession)
+    folder = fresh_folder(documents.sparkSession, "links")
     docs = with_ids(documents)
-    rows = null_ids(docs.mapInPandas(_sketched, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")).checkpoint()
-    classes = (
-        rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        .groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, marks array<long>"
+    rows = null_ids(docs.mapInPandas(_sketched, schema)).checkpoint()
+    classes = rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).groupBy("set_a", "set_b").agg(
+        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "marks"))
     )
-    crowded = classes.select("node", "set_a", "set_b", F.explode("bands").alias("band"))
+    crowded = classes.select("node", F.explode("bands").alias("band"))
     open_bands = crowded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
-    crowded = crowded.join(open_bands, on="band").checkpoint()
-    wanted = crowded.select("node", "set_a", "set_b").distinct()
+    postings = crowded.join(open_bands, on="band").withColumn("component", F.col("node")).checkpoint()
+    wanted = classes.select("node", "set_a", "set_b", "n_shingles", "marks").join(postings.select("node").distinct(), on="node").checkpoint()
     sets = (
         docs.join(wanted.select(F.col("node").alias("doc_id")), on="doc_id", how="left_semi")
         .mapInPandas(_sets, "doc_id long, set_a long, set_b long, shingles array<long>")
-        .join(wanted, on=["set_a", "set_b"]).where(F.col("doc_id") == F.col("node"))
-        .dropDuplicates(["node"]).select("node", "shingles").checkpoint()
+        .join(wanted.select(F.col("node").alias("doc_id"), "set_a", "set_b"), on=["doc_id", "set_a", "set_b"])
+        .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "shingles").checkpoint()
     )
-    postings = crowded.select("band", "node", F.col("node").alias("component"))
     links = None
     while True:
         bands = (
@@ -152,26 +173,35 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             .groupBy("band").agg(
                 F.min("node").alias("hub"), F.min_by("component", "node").alias("hub_component"),
                 ((F.sum("members") ** 2 - F.sum(F.col("members") ** 2)) / 2).alias("pairs"), F.sum("members").alias("members"),
-            ).where("pairs > 0")
+            ).where("pairs > 0").checkpoint()
         )
-        postings = postings.join(bands, on="band").checkpoint()
-        size = postings.agg(F.count(F.lit(1)), F.sum(F.col("pairs") / F.col("members"))).first()
-        if not size[0]:
+        members, pairs_left = bands.agg(F.sum("members"), F.sum("pairs")).first()
+        if not members:
             break
-        last = links is not None and size[1] <= PAIRS_PER_ROW * size[0]
+        postings = postings.join(bands.select("band", "hub", "hub_component"), on="band")
+        first, last = links is None, links is not None and pairs_left <= PAIRS_PER_ROW * members
         if last:
-            left, right = (postings.select("band", F.col("node").alias(n), F.col("component").alias(f"{n}_component")) for n in ("one", "other"))
-            pairs = left.join(right, on="band").where("one < other and one_component != other_component")
+            marked = postings.join(wanted.select("node", F.col("n_shingles").alias("size"), "marks"), on="node")
+            one, other = (
+                marked.select("band", F.col("node").alias(n), *(F.col(c).alias(f"{n}_{c}") for c in ("component", "size", "marks")))
+                for n in ("one", "other")
+            )
+            apart = (F.col("one") < F.col("other")) & (F.col("one_component") != F.col("other_component"))
+            pairs = one.join(other.withColumnRenamed("band", "same_band"), on=(F.col("band") == F.col("same_band")) & apart & _alike("one", "other"))
         else:
             pairs = postings.where("component != hub_component").select(F.col("hub").alias("one"), F.col("node").alias("other"))
+            if first:
+                pairs = pairs.groupBy("other").agg(F.min("one").alias("one"))
         found = _confirmed(pairs.select("one", "other").distinct(), sets)
-        links = (found if links is None else links.union(found)).checkpoint()
+        # A table read again carries none of the predicates that Spark would infer from all earlier rounds.
+        found.write.mode("append").parquet(folder)
+        links = documents.sparkSession.read.schema("one long, other long").parquet(folder)
         components = connected_components(links).checkpoint()
         if last:
             break
         postings = (
-            postings.where("node != hub").select("band", "node").join(components, on="node", how="left")
-            .select("band", "node", F.coalesce("component", "node").alias("component"))
+            postings.where(F.lit(first) | (F.col("node") != F.col("hub"))).select("band", "node").join(components, on="node", how="left")
+            .select("band", "node", F.coalesce("component", "node").alias("component")).checkpoint()
         )
     members = classes.select("set_a", "set_b", "node")
     if links is not None:
