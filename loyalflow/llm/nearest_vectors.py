@@ -1,11 +1,13 @@
 """Nearest vectors by inner product, with candidates abandoned after a few dimensions.
 
 Vectors are dealt into lists around centres fitted on a bounded sample, and a query
-looks only into the lists of its nearest centres. There, randomly rotated vectors are
-scanned in blocks of columns. The distance over the columns seen gives a lower bound of
-the whole distance at a chosen significance, and so an upper bound of the inner product;
-candidates that will hardly reach the best ones found are dropped. Survivors are scored
-exactly on the original vectors.
+looks only into the lists of its nearest centres. How many these have to be depends on
+the vectors: some queries are compared with all rows, which tells how many lists hold
+their true neighbours. In the lists, randomly rotated vectors are scanned in blocks of
+columns. The distance over the columns seen gives a lower bound of the whole distance at
+a chosen significance, and so an upper bound of the inner product; candidates that will
+hardly reach the best ones found are dropped. Survivors are scored exactly on the
+original vectors.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from pyspark.sql import functions as F
 from loyalflow.sources.sinks import shared_root
 
 SAMPLE = 20_000
-#: Vectors of an average list, vectors that a task scans at a time, and lists that a query looks into.
+#: Vectors of an average list, vectors that a task scans at a time, and lists that a query looks into at least.
 LIST_ROWS, BLOCK_ROWS, PROBES = 4000, 8000, 10
+#: Queries that are compared with all rows, and the share of their neighbours that the lists looked into have to hold.
+TRIAL_QUERIES, LIST_RECALL = 256, 0.95
 MOST_LISTS = 4096
 COLUMNS = 16
 #: How far, in units of one by the root of the columns seen, a distance may come out below its estimate.
@@ -45,12 +49,61 @@ def _centres(sample: np.ndarray, n: int) -> np.ndarray:
     return centres
 
 
-def _assign(batches: Iterator[pd.DataFrame], centres: np.ndarray, n: int) -> Iterator[pd.DataFrame]:
-    """The ``n`` nearest lists of each vector."""
+def _assign(batches: Iterator[pd.DataFrame], centres: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The nearest list of each vector."""
     for batch in batches:
         if len(batch):
-            near = np.argsort(-(np.stack(batch["vector"].to_list()) @ centres.T), axis=1, kind="stable")[:, :n]
-            yield batch.assign(lists=list(near.astype(np.int32)))
+            yield batch.assign(list=(np.stack(batch["vector"].to_list()) @ centres.T).argmax(axis=1))
+
+
+def _compare(batches: Iterator[pd.DataFrame], ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """Scores and lists of the ``k`` vectors of a partition that are nearest to each query."""
+    scores, lists = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
+    for batch in batches:
+        for first in range(0, len(batch), BLOCK_ROWS):
+            block = batch.iloc[first : first + BLOCK_ROWS]
+            own = queries @ np.stack(block["vector"].to_list()).T
+            own[ids[:, None] == block["vec_id"].to_numpy()] = -np.inf
+            scores = np.concatenate([scores, own], axis=1)
+            lists = np.concatenate([lists, np.broadcast_to(block["list"].to_numpy(), own.shape)], axis=1)
+            best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+            scores, lists = np.take_along_axis(scores, best, axis=1), np.take_along_axis(lists, best, axis=1)
+    query, at = np.nonzero(scores > -np.inf)
+    yield pd.DataFrame({"query": query, "score": scores[query, at], "list": lists[query, at]})
+
+
+def _lists_needed(assigned: DataFrame, centres: np.ndarray, k: int) -> int:
+    """Number of nearest lists that hold ``LIST_RECALL`` of the true neighbours, by a comparison of some queries with all rows."""
+    trial = assigned.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIAL_QUERIES).select("vec_id", "vector").toPandas()
+    if trial.empty:
+        return 1
+    ids, queries = trial["vec_id"].to_numpy(), np.stack(trial["vector"].to_list())
+    near = assigned.select("vec_id", "vector", "list").mapInPandas(lambda b: _compare(b, ids, queries, k), "query int, score double, list int")
+    best = Window.partitionBy("query").orderBy(F.desc("score"))
+    found = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query", "list").toPandas()
+    if found.empty:
+        return 1
+    place = np.argsort(np.argsort(-(queries @ centres.T), axis=1, kind="stable"), axis=1)
+    places = np.sort(place[found["query"], found["list"]])
+    return int(places[math.ceil(LIST_RECALL * len(places)) - 1]) + 1
+
+
+def _ask(batches: Iterator[pd.DataFrame], centres: np.ndarray, n: int, sample: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """The ``n`` nearest lists of each query, and a score that twice ``k`` other vectors in them are known to reach."""
+    longest, home = np.linalg.norm(sample, axis=1).max(initial=0), (sample @ centres.T).argmax(axis=1)
+    for batch in batches:
+        for first in range(0, len(batch), 256):
+            part = batch.iloc[first : first + 256]
+            own = np.stack(part["vector"].to_list())
+            near = np.argsort(-(own @ centres.T), axis=1, kind="stable")[:, :n]
+            least = np.full(len(part), -np.inf)
+            if len(sample) > 2 * k:
+                open_lists = np.zeros((len(part), len(centres)), bool)
+                np.put_along_axis(open_lists, near, True, axis=1)
+                scores = np.where(open_lists[:, home], own @ sample.T, -np.inf)
+                # One more than wanted, as the query itself may be in the sample.
+                least = np.partition(scores, -2 * k - 1, axis=1)[:, -2 * k - 1] - 1e-9 * longest * np.linalg.norm(own, axis=1)
+            yield part.assign(least=least, lists=list(near.astype(np.int32)))
 
 
 def scan(
@@ -68,7 +121,8 @@ def scan(
             break
         columns = slice(seen - COLUMNS, seen)
         if seen > COLUMNS:
-            partial = partial + ((rotated[left, columns] - rotated_query[columns]) ** 2).sum(axis=1)
+            apart = rotated[:, columns].take(left, axis=0) - rotated_query[columns]
+            partial = partial + np.einsum("ij,ij->i", apart, apart)
         distance = partial * size / seen
         # Exact scores of the candidates that lead up to here tell what the others have to reach.
         leading = left[np.argpartition(distance - squares[left], k - 1)[:k]]
@@ -76,6 +130,10 @@ def scan(
         bound = (own + squares[left] - distance * max(0.0, 1 - PATIENCE / math.sqrt(seen)) ** 2) / 2
         hopeful = bound >= least - 1e-9 * (own + squares[left])
         left, partial = left[hopeful], partial[hopeful]
+    if len(left) > k:
+        # A matrix product is quick, but its last digits depend on a row's place; so it only tells which scores are needed.
+        rough = (vectors @ query)[left]
+        left = left[rough >= np.partition(rough, -k)[-k] - 1e-9 * (own + squares[left])]
     return left, (vectors[left] * query).sum(axis=1)
 
 
@@ -86,12 +144,13 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, turn: np.ndarray, k: i
         rotated = own @ turn
         squares = (own**2).sum(axis=1)
         first, begun = rotated[:, :COLUMNS], (rotated[:, :COLUMNS] ** 2).sum(axis=1)
-        for query_id, query in zip(queries["vec_id"], queries["vector"], strict=True):
+        for query_id, query, least in zip(queries["vec_id"], queries["vector"], queries["least"], strict=True):
             turned = query @ turn
             partial = np.maximum(begun - 2 * (first @ turned[:COLUMNS]) + turned[:COLUMNS] @ turned[:COLUMNS], 0)
             # One more than wanted, as the query itself may be among the candidates.
             at, scores = scan(query, turned, own, rotated, squares, partial, k + 1)
-            at, scores = at[ids[at] != query_id], scores[ids[at] != query_id]
+            wanted = (ids[at] != query_id) & (scores >= least)
+            at, scores = at[wanted], scores[wanted]
             best = np.lexsort((ids[at], -scores))[:k]
             found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at[best]], "score": scores[best]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -118,16 +177,20 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20) -> Dat
     rows = rows.where(F.size("vector") == size).dropDuplicates(["vec_id"])
     fate = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20))
     sample = rows.where(fate <= int(min(1.0, SAMPLE / count) * (1 << 20))).select("vector").toPandas()["vector"]
+    sample = np.stack(sample.to_list()) if len(sample) else np.zeros((0, size))
     n_lists = max(1, min(count // LIST_ROWS, MOST_LISTS, len(sample)))
-    centres = _centres(np.stack(sample.to_list()), n_lists) if len(sample) else np.zeros((1, size))
-    assigned = rows.mapInPandas(lambda b: _assign(b, centres, PROBES), "vec_id long, vector array<double>, is_query boolean, lists array<int>").checkpoint()
-    counts = assigned.groupBy(F.get("lists", F.lit(0)).alias("list")).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    centres = _centres(sample, n_lists) if len(sample) else np.zeros((1, size))
+    assigned = rows.mapInPandas(lambda b: _assign(b, centres), "vec_id long, vector array<double>, is_query boolean, list int").checkpoint()
+    n_near = max(PROBES, _lists_needed(assigned, centres, k))
+    counts = assigned.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = {r["list"]: r["blocks"] for r in counts.collect()}
     n_blocks = F.array(*(F.lit(blocks.get(i, 0)) for i in range(n_lists)))
-    own = assigned.select("vec_id", "vector", F.get("lists", F.lit(0)).alias("list"))
+    own = assigned.select("vec_id", "vector", "list")
     own = own.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.get(n_blocks, F.col("list"))).cast("int"))
     asked = (
-        assigned.where("is_query").select("vec_id", "vector", F.explode("lists").alias("list"))
+        assigned.where("is_query").select("vec_id", "vector")
+        .mapInPandas(lambda b: _ask(b, centres, n_near, sample, k), "vec_id long, vector array<double>, least double, lists array<int>")
+        .select("vec_id", "vector", "least", F.explode("lists").alias("list"))
         .where(F.get(n_blocks, F.col("list")) > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.get(n_blocks, F.col("list")) - 1)))
     )

@@ -33,6 +33,18 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     assert common and all(got[i] == expected[i] for i in common)
 
 
+def test_recall_without_clusters(spark, monkeypatch):
+    monkeypatch.setattr(nv, "LIST_ROWS", 40)
+    vectors = np.random.default_rng(5).normal(size=(4000, 32))
+    ids = np.arange(len(vectors))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {i: set() for i in range(0, 4000, 20)}
+    for r in nv.nearest_vectors(frame, F.col("vec_id") % 20 == 0, 10).collect():
+        got[r.query_id].add(r.vec_id)
+    assert all(len(found) == 10 for found in got.values())
+    assert sum(len(found & set(best(ids, vectors, i, 10))) for i, found in got.items()) >= 0.9 * 10 * len(got)
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.5, 1.0]), (2, [0.5, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]), (7, [None, 1.0]), (8, [1.0]), (9, []), (None, [1.0, 1.0])]
