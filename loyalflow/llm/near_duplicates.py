@@ -1,6 +1,6 @@
 """Near-duplicate documents: set sketches, banding, exact checks and components.
 
-A document's set holds its distinct 2-word shingles. Sketches are built by fast
+A document's set holds its distinct shingles, runs of a given number of words. Sketches are built by fast
 similarity sketching: round after round, every element is thrown into a bin by a
 fresh hash and each still empty bin keeps its smallest element. The first ``BINS``
 rounds throw at random; round ``BINS + i`` throws everything into bin ``i``, so that
@@ -36,16 +36,18 @@ MOST_DIFFERENT = 54
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 
 
-def shingle_sets(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct 2-word shingles of each text: text positions in order, and hashes in order within a text.
+def shingle_sets(texts: pd.Series, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of ``n_words`` words of each text: text positions in order, and hashes in order within a text.
 
-    A text of one word has that word as its only shingle; one without words has none.
+    A shorter text is its own only shingle; one without words has none.
     """
     words = split_words(texts, lower=True)
-    at, hashes = n_grams(words, 2)
-    alone = np.flatnonzero(np.bincount(words.doc, minlength=len(texts))[words.doc] == 1)
-    doc = np.concatenate([words.doc[at], words.doc[alone]])
-    hashes = np.concatenate([hashes, mix(words.hash[alone])])
+    at, hashes = n_grams(words, n_words)
+    doc, length = words.doc[at], np.bincount(words.doc, minlength=len(texts))
+    for n in range(1, n_words):
+        at, runs = n_grams(words, n)
+        whole = length[words.doc[at]] == n
+        doc, hashes = np.concatenate([doc, words.doc[at[whole]]]), np.concatenate([hashes, mix(runs[whole])])
     order = np.lexsort((hashes, doc))
     doc, hashes = doc[order], hashes[order]
     new = np.ones(len(doc), bool)
@@ -98,11 +100,11 @@ def _alike(one: str, other: str) -> Column:
     return (100 * F.least(*sizes) >= 80 * F.greatest(*sizes)) & (different <= MOST_DIFFERENT)
 
 
-def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketched(batches: Iterator[pd.DataFrame], n_words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for first in range(0, len(batch), 256):
             part = batch.iloc[first : first + 256]
-            doc, hashes = shingle_sets(part["text"])
+            doc, hashes = shingle_sets(part["text"], n_words)
             counts = np.bincount(doc, minlength=len(part))
             bins = sketch(doc, hashes, len(part))
             marks = list(_marks(bins))
@@ -115,9 +117,9 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": counts, "set_a": one, "set_b": two, "bands": bands, "marks": marks})
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sets(batches: Iterator[pd.DataFrame], n_words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        doc, hashes = shingle_sets(batch["text"])
+        doc, hashes = shingle_sets(batch["text"], n_words)
         one, two = _fingerprints(doc, hashes, len(batch))
         cuts = np.searchsorted(doc, np.arange(1, len(batch)))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "set_a": one, "set_b": two, "shingles": np.split(hashes.view(np.int64), cuts)})
@@ -134,10 +136,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("shared") >= 80 * union).select("one", "other")
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, n_words: int = 2) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``documents(doc_id, text)``.
 
-    Documents are linked when their sets' Jaccard similarity is at least 0.8;
+    Documents are linked when the Jaccard similarity of their sets of ``n_words``-word
+    shingles is at least 0.8: the longer these are, the fewer changed words a link allows.
     ``component_id`` is the smallest id reachable over links and ``kept`` marks the
     document that bears it. A null or wordless text has an empty set and no links. A
     row without an id is kept, alone and with a null component. Repeated rows get
@@ -152,7 +155,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     folder = fresh_folder(documents.sparkSession, "links")
     docs = with_ids(documents)
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, marks array<long>"
-    rows = null_ids(docs.mapInPandas(_sketched, schema)).checkpoint()
+    rows = null_ids(docs.mapInPandas(lambda b: _sketched(b, n_words), schema)).checkpoint()
     classes = rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "marks"))
     )
@@ -162,7 +165,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     wanted = classes.select("node", "set_a", "set_b", "n_shingles", "marks").join(postings.select("node").distinct(), on="node").checkpoint()
     sets = (
         docs.join(wanted.select(F.col("node").alias("doc_id")), on="doc_id", how="left_semi")
-        .mapInPandas(_sets, "doc_id long, set_a long, set_b long, shingles array<long>")
+        .mapInPandas(lambda b: _sets(b, n_words), "doc_id long, set_a long, set_b long, shingles array<long>")
         .join(wanted.select(F.col("node").alias("doc_id"), "set_a", "set_b"), on=["doc_id", "set_a", "set_b"])
         .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "shingles").checkpoint()
     )
@@ -214,8 +217,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(documents: DataFrame) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, n_words: int = 2) -> DataFrame:
     """The rows of ``documents`` that stand for their group, with their columns; one of several equal ids stays."""
-    groups = near_duplicate_groups(documents).where("kept and doc_id is not null").select("doc_id").distinct()
+    groups = near_duplicate_groups(documents, n_words).where("kept and doc_id is not null").select("doc_id").distinct()
     named = documents.where(F.col("doc_id").isNotNull()).join(groups, on="doc_id", how="left_semi")
     return named.dropDuplicates(["doc_id"]).union(documents.where(F.col("doc_id").isNull()))

@@ -26,7 +26,7 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, and the one document of each that stays."""
-    return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"))
+    return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"), n_words=2)
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loyalflow.llm import near_duplicates
 
 
@@ -56,6 +57,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch, pairs_per_row):
     assert got == brute_force(rows)
 
 
+def test_longer_shingles_allow_fewer_changes(spark):
+    words = [f"w{k}" for k in range(100)]
+    changed = ["x" if k in (20, 40, 60, 80) else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "a b c"), (4, "A b  c")], "doc_id long, text string")
+    left = lambda kept: sorted(r.doc_id for r in kept.collect())
+    assert left(near_duplicates.without_near_duplicates(docs, n_words=2)) == [1, 3]
+    assert left(corpus_pipeline.near_duplicates(spark, docs, "")) == [1, 2, 3]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (1, None), (2, "A b C")], "doc_id long, text string")
     got = sorted(map(tuple, near_duplicates.near_duplicate_groups(docs).collect()), key=str)
