@@ -3,8 +3,9 @@
 Each model is a Kneser-Ney model of labelled texts: a word's count is discounted, and
 what is taken goes to its first letters, where the number of different words counts
 instead of their frequency; last come counts that both models share. So a rare word is
-judged by its stem, and an unknown stem tells nothing. A text is as toxic as its worst
-passage: there the two log-likelihoods are compared, divided by the passage's length.
+judged by its stem, and an unknown stem tells nothing. The two log-likelihoods are
+compared, divided by the length, over the whole text and over its worst passage: few
+insults show in the passage, and many mildly telling words in the whole.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ DISCOUNT = 0.75
 STEMS = (5, 4)
 #: Words of a passage.
 PASSAGE = 5
-#: Smaller log-likelihood ratios count as none, which keeps the models small.
-LEAST_RATIO = 1.5
 
 _SIGNS = ".,;:!?|#*$%&\"'()[]<>"
 
@@ -43,7 +42,7 @@ def _distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _ratios(documents: DataFrame) -> dict[str, float]:
-    """Log-likelihood ratio of words and stems, toxic against ordinary, where it matters."""
+    """Log-likelihood ratio of words and stems, toxic against ordinary. Stems end in a star, which no word does."""
     counts = (
         documents.mapInPandas(_distinct, "toxic int, word string").groupBy("word")
         .agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary")).checkpoint()
@@ -69,42 +68,44 @@ def _ratios(documents: DataFrame) -> dict[str, float]:
             rest = DISCOUNT * kinds / total if total else 1.0
             level = level.withColumn(f"{c}_p", F.greatest(F.col(c) - DISCOUNT, F.lit(0)) / max(total or 0, 1) + rest * F.col(f"{c}_before"))
         ratio = F.log(F.col("toxic_p") / F.col("ordinary_p"))
-        matters = ratio >= LEAST_RATIO
-        if above is not None:  # an innocent word on a toxic stem
-            matters = matters | (F.col("stem_ratio") >= LEAST_RATIO)
-        ratios |= {r[0]: r[1] for r in level.where(matters).select("key", ratio).collect()}
-        above = level.select(F.col("key").alias("stem"), "toxic_p", "ordinary_p", ratio.alias("stem_ratio"))
+        ratios |= {r[0] + "*" * (letters is not None): r[1] for r in level.select("key", ratio).collect()}
+        above = level.select(F.col("key").alias("stem"), "toxic_p", "ordinary_p")
         letters_above = letters
     return ratios
 
 
-def passage_ratio(text: str | None, ratios: dict[str, float]) -> float:
-    """Log-likelihood ratio for each word in the most toxic passage of a text."""
+def text_ratios(text: str | None, ratios: dict[str, float]) -> tuple[float, float]:
+    """Log-likelihood ratio for each word, in the most toxic passage of a text and in all of it."""
     own = [0.0] * PASSAGE
     for word in _words(text):
         ratio = ratios.get(word)
         if ratio is None:
-            ratio = next((ratios[word[:n]] for n in STEMS if word[:n] in ratios), 0.0)
-        own.append(ratio if ratio >= LEAST_RATIO else 0.0)
+            ratio = next((ratios[stem] for n in STEMS if (stem := word[:n] + "*") in ratios), 0.0)
+        own.append(ratio)
+    if len(own) == PASSAGE:
+        return 0.0, 0.0
     sums = np.cumsum(own)
-    return float((sums[PASSAGE:] - sums[:-PASSAGE]).max(initial=0.0)) / PASSAGE
+    return float((sums[PASSAGE:] - sums[:-PASSAGE]).max()) / PASSAGE, float(sums[-1]) / (len(own) - PASSAGE)
 
 
 def _rate(batches: Iterator[pd.DataFrame], ratios: dict[str, float]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield batch.drop(columns="text").assign(ratio=[passage_ratio(t, ratios) for t in batch["text"]])
+        rated = np.array([text_ratios(t, ratios) for t in batch["text"]]).reshape(-1, 2)
+        yield batch.drop(columns="text").assign(passage=rated[:, 0], whole=rated[:, 1])
 
 
-def _fit(steps: list[tuple[float, int, int]]) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through counts of toxic and ordinary texts by ratio."""
-    x, toxic, ordinary = (np.array(c, float) for c in zip(*steps, strict=True)) if steps else (np.zeros(1), np.zeros(1), np.ones(1))
-    design, weight = np.stack([x, np.ones_like(x)], 1), np.array([5.0, -3.0])
+def _fit(rated: pd.DataFrame) -> list[float]:
+    """Slopes for passage and whole text, and offset, of a logistic curve through rated toxic and ordinary texts."""
+    design, toxic = np.column_stack([rated["passage"], rated["whole"], np.ones(len(rated))]), rated["toxic"].to_numpy(float)
+    weight = np.array([5.0, 0.0, -3.0])
+    if rated.empty:
+        return weight.tolist()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weight, -30, 30)))
-        slope = design.T @ (toxic - (toxic + ordinary) * p) - 0.01 * weight
-        curve = (design.T * ((toxic + ordinary) * p * (1 - p))) @ design + 0.01 * np.eye(2)
+        slope = design.T @ (toxic - p) - 0.01 * weight
+        curve = (design.T * (p * (1 - p))) @ design + 0.01 * np.eye(3)
         weight = weight + np.clip(np.linalg.solve(curve, slope), -2, 2)
-    return float(weight[0]), float(weight[1])
+    return weight.tolist()
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
@@ -124,9 +125,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: Column) ->
     known = known.where(fate < int(share * (1 << 20)) + 1).withColumn("calibrates", fate % 4 == 0)
     sample = docs.where("NOT held_out").join(known, on="doc_id").select("text", "toxic", "calibrates").checkpoint()
     ratios = _ratios(sample.where("NOT calibrates").select("text", "toxic"))
-    rated = sample.where("calibrates").select("text", "toxic").mapInPandas(lambda b: _rate(b, ratios), "toxic int, ratio double")
-    steps = rated.groupBy(F.round("ratio", 1)).agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).collect()
-    slope, offset = _fit([tuple(s) for s in steps])
-    result = docs.mapInPandas(lambda b: _rate(b, ratios), "doc_id long, held_out boolean, ratio double")
-    score = 1 / (1 + F.exp(-(slope * F.col("ratio") + offset)))
+    rated = sample.where("calibrates").select("text", "toxic").mapInPandas(lambda b: _rate(b, ratios), "toxic int, passage double, whole double")
+    passage, whole, offset = _fit(rated.toPandas())
+    result = docs.mapInPandas(lambda b: _rate(b, ratios), "doc_id long, held_out boolean, passage double, whole double")
+    score = 1 / (1 + F.exp(-(passage * F.col("passage") + whole * F.col("whole") + offset)))
     return null_ids(result.select("doc_id", "held_out", score.alias("score"))).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

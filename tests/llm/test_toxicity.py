@@ -29,6 +29,17 @@ def test_held_out_accuracy(spark):
     assert all(r.predicted == 0 for r in got if r.doc_id is None or r.doc_id >= 1000)
 
 
+def test_many_mildly_telling_words(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(600)]
+    # Each word is only twice as likely in one kind of text as in the other.
+    text = lambda toxic: " ".join(rng.choice(words[:300] if (rng.random() < 2 / 3) == toxic else words[300:]) for _ in range(100))
+    docs = spark.createDataFrame([(i, text(i % 2 == 0)) for i in range(1500)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(1500)], "doc_id long, toxic int")
+    known = [r for r in score_toxicity(docs, labels, F.col("doc_id") % 5 == 0).collect() if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 2 == 0) for r in known) >= 0.9 * len(known)
+
+
 def test_no_labels_and_no_documents(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
