@@ -23,9 +23,13 @@ CHUNK_BYTES = 12 << 20
 QUESTION = "part int, chunk long, keys binary, values binary"
 
 
-def in_chunks(documents: DataFrame) -> tuple[DataFrame, int]:
-    """``documents`` with a column ``chunk``, dealt out by it, and the number of chunks."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def in_chunks(documents: DataFrame, size: int | None = None) -> tuple[DataFrame, int]:
+    """``documents`` with a column ``chunk``, dealt out by it, and the number of chunks.
+
+    ``size`` is how many bytes of text they stand for; by default those of column ``text``.
+    """
+    if size is None:
+        size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = max(math.ceil(size / CHUNK_BYTES), least)
     return documents.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(n))).repartition(n, "chunk"), n

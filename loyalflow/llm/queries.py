@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalflow.llm import (
-    byte_pairs, language_model, near_duplicates, nearest_vectors, packing, quality_rules, repeated_passages, secrets, token_counts, toxicity,
+    alignment, byte_pairs, language_model, near_duplicates, nearest_vectors, packing, quality_rules, ranked_search, repeated_passages, secrets,
+    token_counts, toxicity,
 )
 
 
@@ -72,3 +73,13 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors for every twentieth id."""
     return nearest_vectors.nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return ranked_search.search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    return alignment.align_tokens(_table(spark, root, "documents"))

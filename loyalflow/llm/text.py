@@ -66,13 +66,16 @@ def encoded(text: str | None) -> bytes:
     return b"" if text is None else text.encode("utf-8", "replace")
 
 
-def split_words(texts: Sequence[str | None], lower: bool = False) -> Words:
-    """All words of ``texts``; a null text has none. ``lower`` folds A-Z only."""
+def split_words(texts: Sequence[str | None], lower: bool = False, separators: np.ndarray = _IS_SPACE) -> Words:
+    """All words of ``texts``; a null text has none. ``lower`` folds A-Z only.
+
+    ``separators`` marks the bytes that part words, of which a space has to be one.
+    """
     parts = [encoded(t) for t in texts]
     data = b" ".join([b"", *parts, b" " * 8])
     data = data.lower() if lower else data
     raw = np.frombuffer(data, np.uint8)
-    space = _IS_SPACE[raw]
+    space = separators[raw]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     start, end = edges[::2], edges[1::2]
     begins = np.cumsum([1, *(len(p) + 1 for p in parts)])
