@@ -15,6 +15,7 @@ import hashlib
 import math
 import re
 import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -34,8 +35,8 @@ from loyalflow.sources.sinks import shared_root
 
 #: Characters of a slice of a long document, and fragments that one step joins.
 SLICE, FAN = 1 << 16, 8
-#: Memory for stretches that a worker remembers, and the longest that it keeps.
-REMEMBERED_BYTES, LONGEST_REMEMBERED = 64 << 20, 200
+#: Half the memory for stretches that a worker remembers, and the longest that it keeps.
+REMEMBERED_BYTES, LONGEST_REMEMBERED = 96 << 20, 200
 
 _OTHER = SPACES.replace(" ", "")
 #: Text from one place where a space follows another character to the next.
@@ -75,7 +76,10 @@ class Aligner(dict):
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
         self.length_a = [len(self.a.decode_single_token_bytes(i)) for i in range(self.a.n_vocab)]
         self.length_b = list(map(len, self.bytes_b))
-        self.space, self.room = self.b.piece_to_id("▁"), REMEMBERED_BYTES
+        self.space = self.b.piece_to_id("▁")
+        # What was used since the memory was last full is kept, and of the rest what was used in the time before.
+        self.older: dict[str, Groups] = {}
+        self.room = REMEMBERED_BYTES
 
     def _ids_a(self, text: str) -> list[int]:
         try:
@@ -90,28 +94,30 @@ class Aligner(dict):
         a, b = self._ids_a(stretch), self.b.encode(stretch[1:]) or [self.space]
         if b"".join(map(self.bytes_b.__getitem__, b)) != stretch.encode():
             return Groups(faithful=False)
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        end_a, end_b = self.length_a[a[0]], self.length_b[b[0]]
+        groups, links, i, j, first_a, first_b = [], array("I"), 0, 0, 0, 0
+        lead = self.length_a[a[0]] - self.length_b[b[0]]  # bytes from the end of B's token to that of A's
         while True:
             links.append(a[i] << 16 | b[j])
-            here = min(end_a, end_b)
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a : i + 1]))}|{','.join(map(str, b[first_b : j + 1]))}")
-                first_a, first_b = i + 1, j + 1
-                if first_a == len(a):
-                    return Groups(";".join(groups).encode(), np.array(links, "<u4").tobytes(), len(a), len(b), len(groups))
-            if here == end_b:
-                j += 1
-                end_b += self.length_b[b[j]]
-            if here == end_a:
+            if lead < 0:
                 i += 1
-                end_a += self.length_a[a[i]]
+                lead += self.length_a[a[i]]
+            elif lead > 0:
+                j += 1
+                lead -= self.length_b[b[j]]
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
+                if i == len(a):
+                    return Groups(";".join(groups).encode(), links.tobytes(), i, j, len(groups))
+                first_a, first_b = i, j
+                lead = self.length_a[a[i]] - self.length_b[b[j]]
 
     def __missing__(self, stretch: str) -> Groups:
-        value = self._aligned(stretch)
+        value = self.older.get(stretch) or self._aligned(stretch)
         if len(stretch) <= LONGEST_REMEMBERED:
-            self.room -= sum(map(sys.getsizeof, (stretch, value, value.text, value.links))) + 100
+            self.room -= sys.getsizeof(stretch) + sys.getsizeof(value.text) + sys.getsizeof(value.links) + 250
             if self.room < 0:
+                self.older = dict(self)
                 self.clear()
                 self.room = REMEMBERED_BYTES
             self[stretch] = value
