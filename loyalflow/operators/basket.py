@@ -21,15 +21,18 @@ BASKET_COLUMNS = [
 ]
 
 
-def scan_sales(sales_lines: DataFrame, days: DataFrame, cfg: LoadConfig) -> DataFrame:
-    """Sales lines of the run's chain and days, codes trimmed.
+def of_chain(sales_lines: DataFrame, cfg: LoadConfig) -> DataFrame:
+    """Sales lines of the run's chain on any day, codes trimmed.
 
     ``startswith`` on the raw chain column is a Parquet-pushable pre-filter that the
     exact comparison on the trimmed code then confirms.
     """
-    raw = sales_lines.where(F.col("chain").startswith(cfg.chain))
-    sales = clean(restrict_to_days(raw, days, cfg), "sales_lines")
-    return sales.where(F.col("chain") == F.lit(cfg.chain))
+    return clean(sales_lines.where(F.col("chain").startswith(cfg.chain)), "sales_lines").where(F.col("chain") == F.lit(cfg.chain))
+
+
+def scan_sales(sales_lines: DataFrame, days: DataFrame, cfg: LoadConfig) -> DataFrame:
+    """Sales lines of the run's chain and days, codes trimmed."""
+    return of_chain(restrict_to_days(sales_lines, days, cfg), cfg)
 
 
 def _units(c, scale: int):
@@ -45,10 +48,9 @@ def _from_units(total, scale: int, dtype: T.DecimalType):
 def sales_summary(sales: DataFrame) -> DataFrame:
     """The chain's sales lines summed per basket key, before eligibility.
 
-    The sales stage is scanned and shuffled once: eligibility, the basket, the
-    loyalty keys and the campaign discounts all derive from this one aggregate,
-    whose grouping keys include day, material, ticket and customer type. Map-side
-    partial aggregation shrinks it before the shuffle. Money and quantities are
+    The basket, the loyalty keys and the campaign discounts all derive from this one
+    aggregate. Lines are dealt out by (ticket, material), which spreads evenly and
+    which the reconciliation with the POS feed goes on using. Money and quantities are
     summed as exact long counts of cents and thousandths, which keeps the
     aggregation buffers fixed-width and fast, and converted back to decimals once
     per group.
@@ -56,7 +58,7 @@ def sales_summary(sales: DataFrame) -> DataFrame:
     is_loyalty = F.col("promo") == F.lit(C.LOYALTY_PROMO)
     is_campaign = F.col("promo").isin(list(C.CAMPAIGN_PROMOS)) & F.col("material").isin(list(C.CAMPAIGN_MATERIALS))
     discount_cents = _units("discount", 2)
-    summed = sales.groupBy(*BASKET_KEY).agg(
+    summed = sales.repartition("ticket", "material").groupBy(*BASKET_KEY).agg(
         F.sum(_units("gross", 2)).alias("_gross"),
         F.sum(_units("net", 2)).alias("_net"),
         F.sum(_units("margin", 2)).alias("_margin"),
@@ -81,15 +83,16 @@ def sales_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-def eligible_materials(summary: DataFrame, material_master: DataFrame, cfg: LoadConfig) -> DataFrame:
+def eligible_materials(sales: DataFrame, material_master: DataFrame, cfg: LoadConfig) -> DataFrame:
     """(day, material) pairs bought by an identified customer that day and in the master.
 
-    Eligibility is per day, so a range is the union of its single days. The master
-    can hold about a million products and is never force-broadcast.
+    Eligibility is per day, so a range is the union of its single days. Only three
+    columns of ``sales`` are read, and equal pairs collapse before the shuffle. The
+    master can hold about a million products and is never force-broadcast.
     """
     master = rtrim_columns(material_master.select("material"), ("material",)).where(F.col("material").isNotNull())
     bought = (
-        summary.where(F.col("customer_type") == F.lit(C.IDENTIFIED_CUSTOMER))
+        sales.where(F.col("customer_type") == F.lit(C.IDENTIFIED_CUSTOMER))
         .select("day", "material")
         .distinct()
     )
@@ -98,13 +101,18 @@ def eligible_materials(summary: DataFrame, material_master: DataFrame, cfg: Load
     )
 
 
-def basket_build(summary: DataFrame, eligible: DataFrame, cfg: LoadConfig) -> DataFrame:
-    """Basket rows: the sales summary restricted to eligible (day, material) pairs.
+def mark_eligible(summary: DataFrame, eligible: DataFrame) -> DataFrame:
+    """The sales summary with a flag for eligible (day, material) pairs."""
+    pairs = eligible.select("day", "material", F.lit(True).alias("_eligible"))
+    return summary.join(pairs, on=["day", "material"], how="left").withColumn("eligible", F.col("_eligible").isNotNull()).drop("_eligible")
+
+
+def basket_build(kept: DataFrame, cfg: LoadConfig, *more: str) -> DataFrame:
+    """Basket rows from summary rows of eligible products, with the columns named in ``more``.
 
-    Besides the published columns it keeps ``points_exact`` (the prorated points in
+    Besides the published columns they keep ``points_exact`` (the prorated points in
     decimals, which the accrual sums before rounding) and ``loyalty_lines``.
     """
-    kept = summary.join(eligible.select("day", "material"), on=["day", "material"], how="left_semi")
     natural = E.natural_points("customer_type", "ticket_total")
     exact = E.prorated_points_exact(natural, "gross", "ticket_total")
     return kept.select(
@@ -119,6 +127,7 @@ def basket_build(summary: DataFrame, eligible: DataFrame, cfg: LoadConfig) -> Da
         exact.cast(T.DoubleType()).alias("points_accrued"),
         exact.alias("points_exact"),
         "loyalty_lines",
+        *more,
     )
 
 

@@ -99,23 +99,16 @@ def pos_clean_lines(keyed: DataFrame) -> DataFrame:
 def stage_pos_lines(keyed: DataFrame, cfg: LoadConfig) -> DataFrame:
     """Clean, collapse and mark redemption lines: the ``pos_staged`` snapshot.
 
-    Lines with a ticket are hash-partitioned once on (ticket, material); the
-    collapse of identical lines and the per-key redemption flag both reuse that
-    partitioning, so those lines shuffle a single time. A NULL ticket never
-    matches another line, so its rows are never redemptions; they are collapsed
-    by a plain aggregate and kept apart so that they cannot pile up in one task.
+    Lines are hash-partitioned once on (ticket, material); the collapse of identical
+    lines and the per-key redemption flag both use that partitioning. A NULL ticket
+    never matches another line, so its rows are never redemptions; they are spread by
+    their other values so that they cannot pile up in one task.
     """
-    lines = keyed.where(_has_material())
-    keyed_lines = lines.where(F.col("ticket").isNotNull()).repartition("ticket", "material")
-    collapsed = keyed_lines.groupBy(*CLEAN_COLUMNS).agg(
-        F.bool_or(F.coalesce(_redemption_signal(), F.lit(False))).alias("_signal")
+    spread = F.when(F.col("ticket").isNull(), F.xxhash64(*(c for c in CLEAN_COLUMNS if c != "ticket"))).otherwise(F.lit(0))
+    lines = keyed.where(_has_material()).withColumn("_spread", spread).repartition("ticket", "material", "_spread")
+    collapsed = lines.groupBy(*CLEAN_COLUMNS, "_spread").agg(
+        F.bool_or(F.coalesce(_redemption_signal(), F.lit(False)) & F.col("ticket").isNotNull()).alias("_signal")
     )
-    per_key = Window.partitionBy("ticket", "material")
-    flagged = collapsed.withColumn("is_redemption", F.max("_signal").over(per_key)).drop("_signal")
-    keyless = (
-        lines.where(F.col("ticket").isNull())
-        .select(*CLEAN_COLUMNS)
-        .distinct()
-        .withColumn("is_redemption", F.lit(False))
-    )
-    return flagged.unionByName(keyless).withColumn("chain", F.lit(cfg.chain)).select(*STAGED_COLUMNS)
+    per_key = Window.partitionBy("ticket", "material", "_spread")
+    flagged = collapsed.withColumn("is_redemption", F.max("_signal").over(per_key))
+    return flagged.withColumn("chain", F.lit(cfg.chain)).select(*STAGED_COLUMNS)

@@ -1,15 +1,16 @@
 """Reconcile loyalty redemptions between the POS feed and the sales table.
 
-All key sets meet in one tagged union aggregated by (ticket, material): one shuffle
-yields every membership flag, the POS redemption line to copy and the campaign
-discount. Keys compare as columns, and a key with a NULL part never matches.
+Summed sales rows and staged POS lines lie side by side, partitioned by (ticket,
+material), so each feed is read and shuffled once. Totals over a key tell its
+membership flags, the POS line to copy and the campaign discount: as an aggregate
+they give one row per key, as a window they go onto the basket rows directly. Keys
+compare as columns, and a key with a NULL part never matches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loyalflow.functions import expressions as E
 
@@ -20,95 +21,71 @@ FLAG_COLUMNS = [
     "other_concept", "valid", "publishable",
 ]
 
-_TAGS = ["t_loyalty", "t_campaign", "t_sales", "t_pos", "t_non_red", "t_universe_pos"]
+#: What the reconciliation adds to a basket row.
+FACT_COLUMNS = ["valid", "publishable", "is_campaign", "campaign_discount", "matched", "pos_points_earned", "points_redeemed", "promo_units"]
 
-
-_PICK = T.StructType([
-    T.StructField("has_redeemed", T.BooleanType()), T.StructField("points_redeemed", T.IntegerType()),
-    T.StructField("has_earned", T.BooleanType()), T.StructField("pos_points_earned", T.IntegerType()),
-    T.StructField("has_units", T.BooleanType()), T.StructField("promo_units", E.QTY),
-])
-
-
-def _tagged(df: DataFrame, tags: dict, pick=None, campaign_discount=None) -> DataFrame:
-    """Project a key set onto the common tagged layout; NULL keys are left out."""
-    cols = [F.col("ticket"), F.col("material")]
-    for t in _TAGS:
-        v = tags.get(t, False)
-        cols.append((F.lit(v) if isinstance(v, bool) else F.coalesce(v, F.lit(False))).alias(t))
-    cols.append((pick if pick is not None else F.lit(None).cast(_PICK)).alias("pick"))
-    cols.append((campaign_discount if campaign_discount is not None else F.lit(None).cast(E.MONEY))
-                .alias("campaign_discount"))
-    return df.where(F.col("ticket").isNotNull() & F.col("material").isNotNull()).select(*cols)
+_SALES_COLUMNS = [
+    "day", "customer_type", "store", "customer", "ticket_total", "card", "gross", "net", "margin", "quantity", "discount",
+    "loyalty_discount", "loyalty_lines", "eligible",
+]
 
 
-def _pick_struct() -> F.Column:
-    """Ordering of competing POS redemption rows: highest points spent, then earned, then
-    units, NULLs last. ``max`` over this struct picks one row deterministically."""
-    return F.struct(
+def _pick() -> Column:
+    """The POS redemption line to copy among competing ones: highest points spent, then
+    earned, then units, NULLs last."""
+    value = F.struct(
         F.col("points_redeemed").isNotNull().alias("has_redeemed"), F.col("points_redeemed"),
         F.col("pos_points_earned").isNotNull().alias("has_earned"), F.col("pos_points_earned"),
         F.col("promo_units").isNotNull().alias("has_units"), F.col("promo_units"),
     )
+    return F.when(F.col("is_redemption"), value)
 
 
-def key_facts(
-    basket: DataFrame,
-    campaign_lines: DataFrame,
-    pos_staged: DataFrame,
-    days: DataFrame,
-    require_pos_redemption: bool = False,
-) -> DataFrame:
-    """Per (ticket, material): membership flags, the chosen POS redemption row and the
-    campaign discount, from one aggregation over a tagged union of the key sets.
+def _has_key() -> Column:
+    return F.col("ticket").isNotNull() & F.col("material").isNotNull()
 
-    The sets enter as rows, not as pre-aggregated keys: basket rows carry the sales
-    and loyalty tags, campaign rows of the sales summary carry their discount, and
-    staged POS lines carry the POS tags and the redemption row to copy.
+
+def side_by_side(marked: DataFrame, pos_staged: DataFrame) -> DataFrame:
+    """Rows of both feeds in one frame; ``marked`` is the sales summary with ``eligible``.
+
+    A POS line is not ``eligible`` and has no sales columns. Without a whole key it
+    can't match and is left out.
     """
-    run_days = F.broadcast(days.select(F.col("day").alias("_ticket_day")))
-    pos = pos_staged.select("ticket", "material", "is_redemption", "points_redeemed", "pos_points_earned",
-                            "promo_units", E.ticket_day("ticket").alias("_ticket_day"))
-    parts = [
-        _tagged(basket, {"t_sales": True, "t_loyalty": F.col("loyalty_lines") > 0}),
-        _tagged(campaign_lines, {"t_campaign": True}, campaign_discount=F.col("campaign_part")),
-        _tagged(pos, {"t_pos": True, "t_non_red": ~F.col("is_redemption")},
-                pick=F.when(F.col("is_redemption"), _pick_struct())),
-    ]
-    # Non-redemption POS keys enter the universe only when the day in their ticket is a run day.
-    universe_pos = (
-        pos.where(~F.col("is_redemption"))
-        .join(run_days, on="_ticket_day", how="left_semi")
+    sales = marked.select(
+        *KEY, *_SALES_COLUMNS, F.col("has_campaign").alias("campaign"), F.when(F.col("has_campaign"), F.col("campaign_part")).alias("campaign_part"),
+        F.lit(False).alias("in_pos"), F.lit(False).alias("not_redeemed"),
     )
-    parts.append(_tagged(universe_pos, {"t_universe_pos": True}))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    agg = union.groupBy(*KEY).agg(
-        *[F.bool_or(t).alias(t) for t in _TAGS],
-        F.max("pick").alias("pick"),
-        F.sum("campaign_discount").cast(E.MONEY).alias("campaign_discount"),
+    pos = pos_staged.where(_has_key()).select(
+        *KEY, F.lit(False).alias("eligible"), F.lit(False).alias("campaign"), F.lit(True).alias("in_pos"),
+        (~F.col("is_redemption")).alias("not_redeemed"), _pick().alias("pick"),
     )
-    in_universe = F.col("t_loyalty") | F.col("t_campaign") | F.col("t_universe_pos")
-    other = F.col("t_sales") & ~(F.col("t_loyalty") | F.col("t_campaign"))
-    pos_evidence = F.col("pick").isNotNull() if require_pos_redemption else F.col("t_pos")
-    valid = in_universe & F.col("t_loyalty") & F.col("t_sales") & pos_evidence & ~other
-    return agg.select(
+    return sales.unionByName(pos, allowMissingColumns=True)
+
+
+def _is_loyalty() -> Column:
+    return F.col("eligible") & (F.col("loyalty_lines") > 0)
+
+
+def key_facts(marked: DataFrame, pos_staged: DataFrame, days: DataFrame, require_pos_redemption: bool = False) -> DataFrame:
+    """Membership flags per (ticket, material)."""
+    run_days = F.broadcast(days.select(F.col("day").alias("_run_day")))
+    # Keys that only the POS has count when the day in their ticket is a run day.
+    both = side_by_side(marked, pos_staged).where(_has_key())
+    dated = both.join(run_days, on=E.ticket_day("ticket") == F.col("_run_day"), how="left")
+    any_of = lambda c: F.bool_or(F.coalesce(c, F.lit(False)))
+    facts = dated.groupBy(*KEY).agg(
+        any_of(_is_loyalty()).alias("is_loyalty"), any_of(F.col("campaign")).alias("is_campaign"), any_of(F.col("eligible")).alias("in_sales"),
+        any_of(F.col("in_pos")).alias("in_pos"), any_of(F.col("not_redeemed")).alias("pos_non_redemption"),
+        any_of(F.col("not_redeemed") & F.col("_run_day").isNotNull()).alias("from_pos"), any_of(F.col("in_pos") & ~F.col("not_redeemed")).alias("redeemed"),
+    )
+    valid = F.col("is_loyalty") & F.col("redeemed" if require_pos_redemption else "in_pos")
+    return facts.select(
         *KEY,
-        in_universe.alias("in_universe"),
-        F.col("t_loyalty").alias("from_loyalty"),
-        F.col("t_campaign").alias("from_campaign"),
-        F.col("t_universe_pos").alias("from_pos"),
-        F.col("t_campaign").alias("is_campaign"),
-        F.col("t_loyalty").alias("is_loyalty"),
-        F.col("t_sales").alias("in_sales"),
-        F.col("t_pos").alias("in_pos"),
-        F.col("t_non_red").alias("pos_non_redemption"),
-        other.alias("other_concept"),
-        valid.alias("valid"),
-        (valid & ~F.col("t_campaign")).alias("publishable"),
-        "pick",
-        "campaign_discount",
+        (F.col("is_loyalty") | F.col("is_campaign") | F.col("from_pos")).alias("in_universe"),
+        F.col("is_loyalty").alias("from_loyalty"), F.col("is_campaign").alias("from_campaign"), "from_pos",
+        "is_campaign", "is_loyalty", "in_sales", "in_pos", "pos_non_redemption",
+        (F.col("in_sales") & ~(F.col("is_loyalty") | F.col("is_campaign"))).alias("other_concept"),
+        valid.alias("valid"), (valid & ~F.col("is_campaign")).alias("publishable"),
     )
 
 
@@ -129,28 +106,24 @@ def other_concept_keys(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("in_universe") & F.col("other_concept")).select(*KEY, "in_pos")
 
 
-def enrich_basket(basket: DataFrame, facts: DataFrame) -> DataFrame:
-    """Attach each basket row's key facts with one left join on (ticket, material).
+def with_key_facts(marked: DataFrame, pos_staged: DataFrame, require_pos_redemption: bool = False) -> DataFrame:
+    """The eligible sales rows with what their key's other rows tell.
 
-    Adds ``valid``, ``publishable``, ``is_campaign``, ``campaign_discount`` (0 when the
+    Adds ``valid``, ``publishable``, ``is_campaign``, ``campaign_discount`` (NULL when the
     key is not a campaign key) and the POS points copied from the chosen redemption
-    row: 0 when no redemption row matches, a matched NULL staying NULL.
+    line: 0 when none matches, a matched NULL staying NULL.
     """
-    f = facts.select(
-        *KEY,
-        F.col("valid").alias("_valid"), F.col("publishable").alias("_publishable"),
-        F.col("is_campaign").alias("_is_campaign"), "pick", F.col("campaign_discount").alias("_campaign"),
-    )
-    joined = basket.join(f, on=KEY, how="left")
-    matched = F.col("pick").isNotNull()
-    return joined.select(
-        *basket.columns,
-        F.coalesce(F.col("_valid"), F.lit(False)).alias("valid"),
-        F.coalesce(F.col("_publishable"), F.lit(False)).alias("publishable"),
-        F.coalesce(F.col("_is_campaign"), F.lit(False)).alias("is_campaign"),
-        F.col("_campaign").alias("campaign_discount"),
-        matched.alias("matched"),
-        F.when(matched, F.col("pick.pos_points_earned")).otherwise(F.lit(0)).alias("pos_points_earned"),
-        F.when(matched, F.col("pick.points_redeemed")).otherwise(F.lit(0)).alias("points_redeemed"),
-        F.when(matched, F.col("pick.promo_units")).otherwise(E.zero(E.QTY)).cast(E.QTY).alias("promo_units"),
+    key = Window.partitionBy(*KEY)
+    totals = side_by_side(marked, pos_staged).withColumns({
+        "_loyalty": F.bool_or(_is_loyalty()).over(key), "_campaign": F.bool_or("campaign").over(key), "_in_pos": F.bool_or("in_pos").over(key),
+        "_pick": F.max("pick").over(key), "_discount": F.sum("campaign_part").over(key),
+    })
+    matched = F.col("_pick").isNotNull()
+    valid = F.coalesce(F.col("_loyalty") & (matched if require_pos_redemption else F.col("_in_pos")), F.lit(False))
+    copied = lambda name, none: F.when(matched, F.col(f"_pick.{name}")).otherwise(none).alias(name)
+    return totals.where("eligible").select(
+        *KEY, *_SALES_COLUMNS, valid.alias("valid"), (valid & ~F.col("_campaign")).alias("publishable"),
+        (F.col("_campaign") & _has_key()).alias("is_campaign"),
+        F.when(_has_key(), F.col("_discount")).cast(E.MONEY).alias("campaign_discount"), matched.alias("matched"),
+        copied("pos_points_earned", F.lit(0)), copied("points_redeemed", F.lit(0)), copied("promo_units", E.zero(E.QTY)),
     )

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from loyalflow.config import LoadConfig
 from loyalflow.operators import allocate as A
 from loyalflow.operators import audit as Au
+from loyalflow.operators import customers as Cu
 from loyalflow.operators import graph as G
 from loyalflow.operators import sketches as Sk
 from loyalflow.operators import basket as B
 from loyalflow.operators import pos as P
+from loyalflow.operators import products as Pr
 from loyalflow.operators import publish as U
 from loyalflow.operators import reconcile as R
 from loyalflow.operators import scope as S
+from loyalflow.operators import shortfalls as Sh
 from loyalflow.plans import load as L
 from loyalflow.plans.stages import Stages, control_totals as _control_totals
 from loyalflow.sources import sinks
@@ -40,13 +43,8 @@ def _shared_stages(spark: SparkSession, root: str, cfg: LoadConfig = DEFAULT) ->
     For jobs that use the basket in several branches (allocation and its base, accrual
     and redemption), so the basket and its reconciliation are computed once.
     """
-    stages = _stages(spark, root, cfg)
-    path = sinks.fresh_folder(spark, "enriched_basket")
-    sinks.write_snapshot(stages.enriched, path)
-    enriched = spark.read.parquet(path)
-    stages.__dict__["enriched"] = enriched
-    stages.__dict__["basket"] = enriched
-    return stages
+    folder = sinks.fresh_folder(spark, "basket")
+    return L.with_written_basket(_stages(spark, root, cfg), f"{folder}/eligible", f"{folder}/enriched")
 
 
 def _targets(spark: SparkSession, name: str) -> L.Targets:
@@ -114,6 +112,10 @@ def range_backfill_resume(spark: SparkSession, root: str) -> DataFrame:
     return L.backfill(spark, inputs, DEFAULT, targets)
 
 
+def nightly_load_all_chains(spark: SparkSession, root: str) -> DataFrame:
+    return L.nightly_load(spark, Inputs.from_parquet(spark, root), _targets(spark, "nightly_load"))
+
+
 # Scope
 
 def calendar_days(spark: SparkSession, root: str) -> DataFrame:
@@ -347,8 +349,38 @@ def redemption_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
     return Au.redemption_rate_by_store(s.accrual, s.redemption)
 
 
+# Customers, cards and products
+
+def points_liability_ageing(spark: SparkSession, root: str) -> DataFrame:
+    return Cu.points_liability_ageing(_shared_stages(spark, root).movements)
+
+
+def customer_value_segments(spark: SparkSession, root: str) -> DataFrame:
+    sinks.shared_root(spark)
+    return Cu.customer_value_segments(_stages(spark, root).sales)
+
+
+def card_use_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return Cu.card_use_conflicts(Inputs.from_parquet(spark, root).sales_lines)
+
+
+def materials_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return Pr.materials_bought_together(_stages(spark, root).sales)
+
+
+def accrual_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    return Sh.accrual_shortfall(s.sales, s.eligible, s.accrual)
+
+
 # Feed quality
 
+def pos_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    s = _stages(spark, root)
+    sales = B.of_chain(s.inputs.sales_lines, s.cfg)
+    return Sh.pos_feed_gaps(s.pos_keyed, sales, scoped_stores(spark, root), s.days)
+
+
 def late_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs.from_parquet(spark, root)
     return Au.late_feed_rows(i.pos_lines, i.sales_lines)

@@ -771,3 +771,128 @@ SELECT chain, day, movement_type, count(*) AS rows
 FROM (SELECT * FROM alpha UNION ALL SELECT * FROM beta)
 GROUP BY chain, day, movement_type
 """
+
+POINTS_LIABILITY_AGEING_SQL = _with("""
+SELECT day, CAST(sum(credit) AS DECIMAL(18, 3)) AS points_earned, CAST(sum(used) AS DECIMAL(18, 3)) AS points_used,
+  CAST(sum(credit - used) AS DECIMAL(18, 3)) AS points_open, count(*) FILTER (WHERE credit > used) AS open_customers,
+  CAST(round(CAST(sum(credit - used) AS DECIMAL(18, 3)) * CAST(0.02625 AS DECIMAL(6, 5)), 2) AS DECIMAL(18, 2)) AS open_value
+FROM (
+  SELECT day, credit, least(credit, greatest(0, total_use - (running - credit))) AS used
+  FROM (
+    SELECT day, greatest(accrued, 0) AS credit, sum(greatest(accrued, 0)) OVER (PARTITION BY customer ORDER BY day) AS running,
+      sum(greatest(-accrued, 0) + redeemed) OVER (PARTITION BY customer) AS total_use
+    FROM (
+      SELECT customer, day, coalesce(sum(points_accrued) FILTER (WHERE movement_type = '1'), 0) AS accrued,
+        coalesce(sum(points_redeemed) FILTER (WHERE movement_type = '0'), 0) AS redeemed
+      FROM movements WHERE customer IS NOT NULL GROUP BY customer, day
+    )
+  ) WHERE credit > 0
+) GROUP BY day
+""")
+
+CUSTOMER_VALUE_SEGMENTS_SQL = """
+WITH customers AS (
+  SELECT rtrim(customer, ' ') AS customer, max(day) AS last_day, count(DISTINCT rtrim(ticket, ' ')) AS tickets, CAST(sum(net) AS DECIMAL(18, 2)) AS net
+  FROM sales_lines
+  WHERE rtrim(chain, ' ') = '01' AND customer_type = 1 AND customer IS NOT NULL AND day IN (SELECT day FROM day_calendar)
+  GROUP BY 1
+)
+SELECT *,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY tickets) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY net) - 1) // count(*) OVER () AS INTEGER) AS money_score
+FROM customers
+"""
+
+CARD_USE_CONFLICTS_SQL = """
+WITH uses AS (
+  SELECT DISTINCT card, ticket, store, day, minute FROM (
+    SELECT rtrim(card, ' ') AS card, rtrim(ticket, ' ') AS ticket, split_part(rtrim(ticket, ' '), '-', 1) AS store,
+      CAST(split_part(ticket, '-', 2) AS INTEGER) AS day,
+      CAST(substr(split_part(ticket, '-', 5), 1, 2) AS INTEGER) * 60 + CAST(substr(split_part(ticket, '-', 5), 3, 2) AS INTEGER) AS minute
+    FROM sales_lines
+    WHERE card IS NOT NULL AND regexp_full_match(rtrim(ticket, ' '), '[^-]*-[0-9]{8}-[^-]*-[^-]*-([01][0-9]|2[0-3])[0-5][0-9]')
+      AND try_strptime(split_part(ticket, '-', 2), '%Y%m%d') IS NOT NULL
+  )
+),
+marked AS (
+  SELECT *, EXISTS (
+    SELECT 1 FROM uses o WHERE o.card = u.card AND o.day = u.day AND o.store <> u.store AND abs(o.minute - u.minute) <= 30
+  ) AS conflicts
+  FROM uses u
+)
+SELECT card, day, count(*) AS uses, count(DISTINCT store) AS stores, count(*) FILTER (WHERE conflicts) AS conflicting_uses
+FROM marked GROUP BY card, day HAVING count(*) FILTER (WHERE conflicts) > 0
+"""
+
+MATERIALS_BOUGHT_TOGETHER_SQL = """
+WITH lines AS (
+  SELECT DISTINCT rtrim(ticket, ' ') AS ticket, rtrim(material, ' ') AS material FROM sales_lines
+  WHERE rtrim(chain, ' ') = '01' AND quantity > 0 AND day IN (SELECT day FROM day_calendar)
+),
+whole AS (SELECT count(DISTINCT ticket) AS n FROM lines),
+held AS (SELECT material, count(*) AS tickets FROM lines GROUP BY material),
+pairs AS (
+  SELECT a.material AS material_a, b.material AS material_b, count(*) AS tickets
+  FROM lines a JOIN lines b ON a.ticket = b.ticket AND a.material < b.material GROUP BY 1, 2
+)
+SELECT material_a, material_b, p.tickets, p.tickets / n AS support, p.tickets / a.tickets AS confidence_ab, p.tickets / b.tickets AS confidence_ba,
+  (p.tickets / n) / ((a.tickets / n) * (b.tickets / n)) AS lift
+FROM pairs p JOIN held a ON a.material = material_a JOIN held b ON b.material = material_b, whole
+WHERE p.tickets * 1000 >= n
+"""
+
+POS_FEED_GAPS_SQL = _with("""
+SELECT coalesce(p.day, s.day) AS day, coalesce(p.store, s.store) AS store, coalesce(p.register, s.register) AS register,
+  coalesce(len(p.numbers), 0) AS pos_tickets, coalesce(len(s.numbers), 0) AS sales_tickets, list_min(p.numbers) AS first_no, list_max(p.numbers) AS last_no,
+  coalesce(list_max(p.numbers) - list_min(p.numbers) + 1 - len(p.numbers), 0) AS skipped,
+  len(list_filter(coalesce(s.numbers, []), lambda x: x > list_min(p.numbers) AND x < list_max(p.numbers) AND NOT list_contains(p.numbers, x))) AS skipped_sold,
+  len(list_filter(coalesce(s.numbers, []), lambda x: NOT coalesce(list_contains(p.numbers, x), false))) AS missing_in_pos
+FROM (
+  SELECT day, store, register, list(DISTINCT CAST(ticket_no AS BIGINT)) AS numbers FROM keyed
+  WHERE register IS NOT NULL AND regexp_full_match(ticket_no, '[0-9]{1,18}') GROUP BY ALL
+) p FULL JOIN (
+  SELECT CAST(part[2] AS INTEGER) AS day, part[1] AS store, part[3] AS register, list(DISTINCT CAST(part[4] AS BIGINT)) AS numbers
+  FROM (SELECT string_split(rtrim(ticket, ' '), '-') AS part FROM sales_lines WHERE rtrim(chain, ' ') = '01')
+  WHERE len(part) = 5 AND regexp_full_match(part[2], '[0-9]{8}') AND regexp_full_match(part[4], '[0-9]{1,18}')
+    AND part[1] IN (SELECT store FROM stores) AND TRY_CAST(part[2] AS INTEGER) IN (SELECT day FROM days)
+  GROUP BY ALL
+) s ON p.day = s.day AND p.store = s.store AND p.register = s.register
+WHERE skipped > 0 OR missing_in_pos > 0
+""")
+
+_NATURAL = f"({_cents('ticket_total')} // 750)"
+
+ACCRUAL_SHORTFALL_SQL = _with(f"""
+SELECT day, store, CAST(earnable AS BIGINT) AS natural_points, CAST(coalesce(published, 0) AS DECIMAL(18, 3)) AS points_published,
+  CAST(CAST(lost AS DECIMAL(18, 0)) / 1000 AS DECIMAL(18, 3)) AS points_not_eligible,
+  CAST(earnable - coalesce(published, 0) - CAST(CAST(lost AS DECIMAL(18, 0)) / 1000 AS DECIMAL(18, 3)) AS DECIMAL(18, 3)) AS other_difference
+FROM (
+  SELECT day, store, coalesce(sum(lost), 0) AS lost FROM (
+    SELECT l.day, rtrim(l.store, ' ') AS store, CASE WHEN e.day IS NULL AND ticket_total <> 0
+      THEN {_hround(f"({_NATURAL} * {_cents('gross')} * 1000)", _cents("ticket_total"))} ELSE 0 END AS lost
+    FROM sales_lines l LEFT JOIN eligible e ON l.day = e.day AND rtrim(l.material, ' ') = e.material
+    WHERE rtrim(chain, ' ') = '01' AND customer_type = 1 AND l.day IN (SELECT day FROM days)
+  ) GROUP BY day, store
+) JOIN (
+  SELECT day, store, sum(points) AS earnable FROM (
+    SELECT DISTINCT day, rtrim(store, ' ') AS store, rtrim(ticket, ' ') AS ticket, ticket_total, {_NATURAL} AS points FROM sales_lines
+    WHERE rtrim(chain, ' ') = '01' AND customer_type = 1 AND day IN (SELECT day FROM days)
+  ) GROUP BY day, store
+) USING (day, store) LEFT JOIN (
+  SELECT day, store, sum(points_accrued) AS published FROM accrual WHERE customer_type = 1 GROUP BY day, store
+) USING (day, store)
+""")
+
+
+def _on_accepted_rows(chain_name: str) -> str:
+    return run_ctes_for(chain_name).replace("FROM pos_lines", "FROM accepted_pos").replace("FROM sales_lines", "FROM accepted_sales")
+
+
+# The fact rows of both chains, computed from the rows that pass validation.
+NIGHTLY_LOAD_ALL_CHAINS_SQL = f"""
+WITH accepted_pos AS ({POS_FEED_INGEST_SQL}), accepted_sales AS ({SALES_FEED_INGEST_SQL}),
+alpha AS (WITH {_on_accepted_rows("ALPHA")} SELECT '01' AS chain, * FROM fact),
+beta AS (WITH {_on_accepted_rows("BETA")} SELECT '02' AS chain, * FROM fact)
+SELECT * FROM alpha UNION ALL SELECT * FROM beta
+"""

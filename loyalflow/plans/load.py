@@ -1,8 +1,8 @@
-"""The whole loyalty-points load and its reload, backfill and late-row variants.
+"""The whole loyalty-points load and its reload, append, backfill, nightly and late-row variants.
 
-A load writes, in order: the ``pos_staged`` snapshot, the allocated basket work
-table, the ``accrual`` and ``redemption`` snapshots, the movements stage table and
-the warehouse fact. Each step reads back what the previous step wrote, so lineage
+A load writes, in order: the ``pos_staged`` snapshot, the eligible products, the
+enriched basket work table, the ``accrual`` and ``redemption`` snapshots, the
+movements stage table and the warehouse fact. Each step reads back what the previous step wrote, so lineage
 stays short and a lost executor recomputes one step, not the job. The stage and
 fact tables are replaced by (chain, day) slice, so a rerun, a reload or a restart
 after a stop leaves exactly one copy of each run slice.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from pyspark.sql import types as T
 from loyalflow.config import LoadConfig
 from loyalflow.functions import expressions as E
 from loyalflow.operators import publish as U
+from loyalflow.operators.reconcile import KEY
 from loyalflow.plans.stages import Stages, control_totals
 from loyalflow.sources import sinks
+from loyalflow.sources.ingest import ingest_pos_feed, ingest_sales_feed
 from loyalflow.sources.tables import Inputs
 
 
@@ -55,21 +58,41 @@ FACT_SCHEMA = _schema_of(
 
 @dataclass(frozen=True)
 class Targets:
-    """Where one deployment keeps its published and work tables."""
+    """Where one deployment keeps its published and work tables.
+
+    All loads share the movements and fact tables. Each load replaces the other
+    tables, which can therefore go to a folder of their own, ``own``.
+    """
 
     root: str
+    own: str | None = None
+
+    def _own(self, name: str) -> str:
+        return f"{self.own or self.root}/{name}"
 
     @property
     def pos_staged(self) -> str:
-        return f"{self.root}/pos_staged"
+        return self._own("pos_staged")
 
     @property
     def accrual(self) -> str:
-        return f"{self.root}/accrual"
+        return self._own("accrual")
 
     @property
     def redemption(self) -> str:
-        return f"{self.root}/redemption"
+        return self._own("redemption")
+
+    @property
+    def control(self) -> str:
+        return self._own("control")
+
+    @property
+    def eligible_work(self) -> str:
+        return self._own("work/eligible")
+
+    @property
+    def basket_work(self) -> str:
+        return self._own("work/enriched_basket")
 
     @property
     def movements(self) -> str:
@@ -79,18 +102,10 @@ class Targets:
     def fact(self) -> str:
         return f"{self.root}/fact"
 
-    @property
-    def basket_work(self) -> str:
-        return f"{self.root}/work/enriched_basket"
-
     @property
     def progress(self) -> str:
         return f"{self.root}/progress"
 
-    @property
-    def control(self) -> str:
-        return f"{self.root}/control"
-
 
 @dataclass
 class LoadResult:
@@ -116,47 +131,104 @@ def pos_control_figure(pos_staged: DataFrame) -> DataFrame:
     return pos_staged.agg(F.coalesce(F.sum("pos_points_earned"), F.lit(0)).cast("bigint").alias("pos_points_earned"))
 
 
+def _of_run(table: DataFrame, cfg: LoadConfig, days: list[int]) -> DataFrame:
+    return table.where((F.col("chain") == F.lit(cfg.chain)) & F.col("day").isin(days))
+
+
+def _published(stages: Stages, targets: Targets, days: list[int]) -> tuple[DataFrame, DataFrame]:
+    """The run's rows of the movements stage table, and the fact rows they give."""
+    spark = stages.inputs.pos_lines.sparkSession
+    published = _of_run(sinks.read_table(spark, targets.movements, MOVEMENT_SCHEMA), stages.cfg, days)
+    return published, U.lookup_surrogate_keys(published, stages.inputs.dim_store, stages.inputs.dim_material)
+
+
 def publish(stages: Stages, targets: Targets, days: list[int]) -> tuple[DataFrame, DataFrame]:
     """Replace the run's movements slices, then build and replace its fact slices."""
-    spark = stages.inputs.pos_lines.sparkSession
     cfg = stages.cfg
     sinks.replace_slices(stages.movements, targets.movements, MOVEMENT_SCHEMA, cfg.chain, days)
-    published = sinks.read_table(spark, targets.movements, MOVEMENT_SCHEMA).where(
-        (F.col("chain") == F.lit(cfg.chain)) & F.col("day").isin(days)
-    )
-    fact = U.lookup_surrogate_keys(published, stages.inputs.dim_store, stages.inputs.dim_material)
+    published, fact = _published(stages, targets, days)
     sinks.replace_slices(fact, targets.fact, FACT_SCHEMA, cfg.chain, days)
-    fact_rows = sinks.read_table(spark, targets.fact, FACT_SCHEMA).where(
-        (F.col("chain") == F.lit(cfg.chain)) & F.col("day").isin(days)
-    )
-    return published, fact_rows
+    return published, _of_run(sinks.read_table(fact.sparkSession, targets.fact, FACT_SCHEMA), cfg, days)
 
 
-def run_load(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targets) -> LoadResult:
-    """The whole job for one chain and day range; returns the run's fact rows."""
-    pos_staged = stage_pos(spark, inputs, cfg, targets)
-    first = Stages(inputs, cfg, pos_staged=pos_staged)
-    days = run_days(first)
-    sinks.write_snapshot(first.enriched, targets.basket_work)
-    enriched = spark.read.parquet(targets.basket_work)
-    stages = Stages(inputs, cfg, pos_staged=pos_staged)
-    stages.__dict__["enriched"] = enriched
-    stages.__dict__["basket"] = enriched
+def with_written_basket(stages: Stages, eligible_path: str, basket_path: str) -> Stages:
+    """The same stages, reading the enriched basket from a table written once.
+
+    The eligible products are written before it: with their size known, Spark can
+    choose how to join them, and each feed is then scanned once for the whole basket.
+    """
+    spark = stages.inputs.sales_lines.sparkSession
+    sinks.write_snapshot(stages.eligible, eligible_path)
+    stages = stages.using(eligible=spark.read.parquet(eligible_path))
+    sinks.write_snapshot(stages.enriched, basket_path)
+    enriched = spark.read.parquet(basket_path)
+    return stages.using(enriched=enriched, basket=enriched)
+
+
+def compute(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targets) -> Stages:
+    """All steps of a load up to its movements, each written and read back."""
+    stages = Stages(inputs, cfg).using(pos_staged=stage_pos(spark, inputs, cfg, targets))
+    stages = with_written_basket(stages, targets.eligible_work, targets.basket_work)
     sinks.write_snapshot(stages.accrual, targets.accrual)
     sinks.write_snapshot(stages.redemption, targets.redemption)
-    accrual = spark.read.parquet(targets.accrual)
-    redemption = spark.read.parquet(targets.redemption)
-    stages = _with_outputs(stages, accrual, redemption)
-    published, fact_rows = publish(stages, targets, days)
-    sinks.write_snapshot(control_totals(pos_staged, enriched, redemption, accrual, stages.target), targets.control)
+    return stages.using(accrual=spark.read.parquet(targets.accrual), redemption=spark.read.parquet(targets.redemption))
+
+
+def run_load(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targets) -> LoadResult:
+    """The whole job for one chain and day range; returns the run's fact rows."""
+    stages = compute(spark, inputs, cfg, targets)
+    published, fact_rows = publish(stages, targets, run_days(stages))
+    sinks.write_snapshot(control_totals(stages.pos_staged, stages.enriched, stages.redemption, stages.accrual, stages.target), targets.control)
     control = spark.read.parquet(targets.control)
     return LoadResult(fact=fact_rows.select(*U.FACT_COLUMNS), movements=published, control=control, stages=stages)
 
 
-def _with_outputs(stages: Stages, accrual: DataFrame, redemption: DataFrame) -> Stages:
-    stages.__dict__["accrual"] = accrual
-    stages.__dict__["redemption"] = redemption
-    return stages
+def append_load(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targets) -> DataFrame:
+    """Add a run's rows to tables that hold other loads, and return what both tables then hold.
+
+    Rows already there are never changed, so a second append adds the movements again.
+    The fact table gets one row for each row that the movements table then holds for
+    the run's chain and days, whichever load it came from.
+    """
+    stages = compute(spark, inputs, cfg, targets)
+    sinks.append_slices(stages.movements, targets.movements, MOVEMENT_SCHEMA)
+    _, fact = _published(stages, targets, run_days(stages))
+    sinks.append_slices(fact, targets.fact, FACT_SCHEMA)
+    return table_contents(spark, targets)
+
+
+def table_contents(spark: SparkSession, targets: Targets) -> DataFrame:
+    """Row counts and sums of the movements and fact tables per (table_name, chain, day, movement_type)."""
+    tables = {"movements": (targets.movements, MOVEMENT_SCHEMA), "fact": (targets.fact, FACT_SCHEMA)}
+    columns = ["chain", "day", "movement_type", "net", "discount_net", "points_accrued", "points_redeemed"]
+    movements, fact = (sinks.read_table(spark, *table).select(F.lit(name).alias("table_name"), *columns) for name, table in tables.items())
+    return movements.unionByName(fact).groupBy("table_name", "chain", "day", "movement_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("net").cast("decimal(18,2)").alias("net"),
+        F.sum("discount_net").cast("decimal(18,3)").alias("discount_net"),
+        F.sum("points_accrued").cast("decimal(18,3)").alias("points_accrued"), F.sum("points_redeemed").alias("points_redeemed"),
+    )
+
+
+def nightly_load(
+    spark: SparkSession, inputs: Inputs, targets: Targets, chains: tuple[str, ...] = ("ALPHA", "BETA"),
+    start_day: int | None = None, end_day: int | None = None,
+) -> DataFrame:
+    """Validate both feeds, then publish every chain from the accepted rows; returns the fact rows with their chain.
+
+    Rejected rows stay in the tables ``quarantine/pos_lines`` and ``quarantine/sales_lines``
+    with their reasons, and each chain keeps its control totals and snapshots in a folder
+    of its own. Every step replaces what an earlier try wrote, so a run after a stop
+    leaves the tables of one complete run, and the order of the chains doesn't matter.
+    """
+    pos = ingest_pos_feed(spark, inputs.pos_lines, f"{targets.root}/quarantine/pos_lines")
+    sales = ingest_sales_feed(spark, inputs.sales_lines, f"{targets.root}/quarantine/sales_lines")
+    accepted = inputs.replace(pos_lines=pos.accepted, sales_lines=sales.accepted)
+    facts = []
+    for name in chains:
+        cfg = LoadConfig(chain_name=name, start_day=start_day, end_day=end_day)
+        fact = run_load(spark, accepted, cfg, Targets(targets.root, own=f"{targets.root}/chains/{cfg.chain}")).fact
+        facts.append(fact.select(F.lit(cfg.chain).alias("chain"), *U.FACT_COLUMNS))
+    return reduce(DataFrame.unionByName, facts)
 
 
 def slice_counts(spark: SparkSession, targets: Targets) -> DataFrame:
@@ -234,10 +306,11 @@ def loaded_since(cutoff: datetime) -> Column:
 
 def upsert_late_rows(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targets,
                      cutoff: datetime) -> DataFrame:
-    """Recompute only the (chain, day) slices that rows loaded at or after ``cutoff`` touch.
+    """Recompute only the (chain, day) slices that rows loaded at or after ``cutoff`` can change.
 
-    A late row of the chain touches its own day, and each day on which its ticket has
-    sales, as a ticket can be booked on another day than it names. Touched slices are
+    A late sale can make its product eligible that day, which changes the flags of every
+    ticket line sold with it; a late POS line changes those of its own. Such a ticket
+    line can be booked on several days, and all of these are touched. Touched slices are
     computed from all rows of the range and replaced, so the table afterwards equals a
     full load. Returns the whole movements stage table.
     """
@@ -245,9 +318,10 @@ def upsert_late_rows(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targe
     late = Stages(inputs.replace(
         pos_lines=inputs.pos_lines.where(loaded_since(cutoff)), sales_lines=inputs.sales_lines.where(loaded_since(cutoff)),
     ), cfg)
-    rows = late.sales.select("day", "ticket").unionByName(late.pos_staged.select("day", "ticket"))
-    same_ticket = stages.sales.select("day", "ticket").join(rows.select("ticket").distinct(), on="ticket", how="left_semi")
-    days = sorted(r[0] for r in rows.select("day").unionByName(same_ticket.select("day")).distinct().collect())
+    sold = stages.sales.select("day", *KEY)
+    beside_late = sold.join(late.sales.select("day", "material").distinct(), on=["day", "material"], how="left_semi")
+    keys = beside_late.select(*KEY).unionByName(late.pos_staged.select(*KEY)).distinct()
+    days = sorted(r[0] for r in sold.join(keys, on=KEY, how="left_semi").select("day").distinct().collect())
     if days:
         publish(stages, targets, days)
     return sinks.read_table(spark, targets.movements, MOVEMENT_SCHEMA)

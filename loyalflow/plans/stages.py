@@ -23,14 +23,20 @@ from loyalflow.sources.tables import Inputs
 
 
 class Stages:
-    """Lazy plan of one run. ``pos_staged`` may be given (a snapshot read back)."""
+    """Lazy plan of one run."""
 
-    def __init__(self, inputs: Inputs, cfg: LoadConfig, pos_staged: DataFrame | None = None,
-                 allocated: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, cfg: LoadConfig):
         self.inputs = inputs
         self.cfg = cfg
-        self._pos_staged = pos_staged
-        self._allocated = allocated
+        self.given: list[str] = []
+
+    def using(self, **steps: DataFrame) -> Stages:
+        """The same plan with tables, such as snapshots read back, in place of the named steps."""
+        other = Stages(self.inputs, self.cfg)
+        given = {name: frame for name, frame in self.__dict__.items() if name in self.given}
+        other.given = [*self.given, *steps]
+        other.__dict__.update(given | steps)
+        return other
 
     @cached_property
     def days(self) -> DataFrame:
@@ -43,8 +49,6 @@ class Stages:
 
     @cached_property
     def pos_staged(self) -> DataFrame:
-        if self._pos_staged is not None:
-            return self._pos_staged
         return P.stage_pos_lines(self.pos_keyed, self.cfg)
 
     # Sales side
@@ -58,11 +62,15 @@ class Stages:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return B.eligible_materials(self.summary, self.inputs.material_master, self.cfg)
+        return B.eligible_materials(self.sales, self.inputs.material_master, self.cfg)
+
+    @cached_property
+    def marked(self) -> DataFrame:
+        return B.mark_eligible(self.summary, self.eligible)
 
     @cached_property
     def basket(self) -> DataFrame:
-        return B.basket_build(self.summary, self.eligible, self.cfg)
+        return B.basket_build(self.marked.where("eligible"), self.cfg)
 
     @cached_property
     def loyalty(self) -> DataFrame:
@@ -75,8 +83,7 @@ class Stages:
     # Reconciliation
     @cached_property
     def facts(self) -> DataFrame:
-        return R.key_facts(self.basket, B.campaign_lines(self.summary), self.pos_staged, self.days,
-                           require_pos_redemption=self.cfg.require_pos_redemption)
+        return R.key_facts(self.marked, self.pos_staged, self.days, require_pos_redemption=self.cfg.require_pos_redemption)
 
     @cached_property
     def recon(self) -> DataFrame:
@@ -84,7 +91,8 @@ class Stages:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return A.with_loyalty_discount_net(R.enrich_basket(self.basket, self.facts))
+        kept = R.with_key_facts(self.marked, self.pos_staged, require_pos_redemption=self.cfg.require_pos_redemption)
+        return A.with_loyalty_discount_net(B.basket_build(kept, self.cfg, *R.FACT_COLUMNS))
 
     # Allocation
     @cached_property
@@ -98,8 +106,6 @@ class Stages:
 
     @cached_property
     def allocated(self) -> DataFrame:
-        if self._allocated is not None:
-            return self._allocated
         return A.allocate(self.enriched, self.base, self.target)
 
     # Outputs

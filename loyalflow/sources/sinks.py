@@ -39,14 +39,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared root for one run's tables."""
-    return f"{shared_root(spark)}/loyalflow/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder under the shared root for one run's tables, deleted when the session's process ends."""
+    folder = f"{shared_root(spark)}/loyalflow/{name}-{uuid.uuid4().hex[:12]}"
+    path, fs = _file_system(spark, folder)
+    fs.mkdirs(path)
+    fs.deleteOnExit(path)
+    return folder
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The path as Hadoop has it, and the file system that holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 

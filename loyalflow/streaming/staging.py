@@ -1,7 +1,7 @@
 """Continuous staging of the POS feed and continuous per-store accrual totals.
 
 Both streams use Structured Streaming with ``foreachBatch``: each micro-batch is
-landed as its own partition of a landing table (a replayed batch overwrites the
+landed, by sale day, as its own partition of a landing table (a replayed batch overwrites the
 same partition, so a restart from the checkpoint never counts a line twice), and
 then only the sale days that the batch touches are recomputed from everything
 landed for those days and swapped into the output with dynamic partition
@@ -16,11 +16,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loyalflow.config import LoadConfig
 from loyalflow.operators import audit as Au
 from loyalflow.operators.pos import STAGED_COLUMNS
+from loyalflow.plans.load import POS_STAGED_SCHEMA
 from loyalflow.plans.stages import Stages
+from loyalflow.sources import sinks
 from loyalflow.sources.tables import POS_LINES, SALES_LINES, Inputs
 
 
@@ -61,7 +64,7 @@ def _run(spark: SparkSession, source: DataFrame, paths: StreamPaths, recompute)
     """Drive ``source`` through landing + per-day recompute until the input is drained."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.landing}/batch={batch_id}")
+        batch.write.mode("overwrite").partitionBy("day").parquet(f"{paths.landing}/batch={batch_id}")
         days = sorted(r[0] for r in batch.select("day").where(F.col("day").isNotNull()).distinct().collect())
         if days:
             recompute(days)
@@ -95,14 +98,10 @@ def stage_pos_stream(spark: SparkSession, source_dir: str, inputs: Inputs, chain
         _swap_days(stages.pos_staged.where(F.col("day").isin(days)), paths.output)
 
     _run(spark, source, paths, recompute)
-    return read_output(spark, paths.output, STAGED_COLUMNS)
+    return sinks.read_table(spark, paths.output, POS_STAGED_SCHEMA).select(*STAGED_COLUMNS)
 
 
-def read_output(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
-ACCRUAL_DAY_COLUMNS = ["day", "store", "points_accrued", "net", "identified_net"]
+ACCRUAL_DAY_SCHEMA = "day int, store string, points_accrued decimal(18,3), net decimal(18,2), identified_net decimal(18,2)"
 
 
 def accrual_store_day(accrual: DataFrame) -> DataFrame:
@@ -132,4 +131,4 @@ def accrual_stream_store_day(spark: SparkSession, source_dir: str, inputs: Input
         _swap_days(totals, paths.output)
 
     _run(spark, source, paths, recompute)
-    return read_output(spark, paths.output, ACCRUAL_DAY_COLUMNS)
+    return sinks.read_table(spark, paths.output, T.StructType.fromDDL(ACCRUAL_DAY_SCHEMA))

@@ -7,6 +7,7 @@ import os
 
 from loyalflow.config import LoadConfig
 from loyalflow.plans.stages import Stages
+from loyalflow.sources import sinks
 from loyalflow.sources.tables import Inputs
 
 
@@ -31,3 +32,13 @@ def test_day_and_chain_filters_reach_the_sales_scan(spark, data_dir):
     assert "StringStartsWith(chain,01)" in scan
     read_schema = scan.split("ReadSchema:")[1]
     assert "loaded_at" not in read_schema
+
+
+def test_enriched_basket_scans_each_feed_once(spark, data_dir):
+    stages = Stages(Inputs.from_parquet(spark, os.path.join(data_dir, "sf0.001")), LoadConfig())
+    path = sinks.fresh_folder(spark, "eligible")
+    sinks.write_snapshot(stages.eligible, path)
+    plan = _plan(stages.using(eligible=spark.read.parquet(path)).enriched)
+    for table in ("sales_lines", "pos_lines"):
+        assert plan.count(f"{table}.parquet") == 1, table
+    assert "SortAggregate" not in plan

@@ -157,8 +157,8 @@ def test_sales_ingest_reasons(spark, data_dir):
     result = ingest_sales_feed(spark, sales, sinks.fresh_folder(spark, "ingest-sales"))
     total = sales.count()
     assert result.accepted.count() + result.rejected.count() == total
-    mismatched = result.rejected.where(F.col("reason") == "ticket day mismatch").count()
-    assert mismatched > 0
+    mismatched = result.rejected.where(F.col("reason") == "ticket day mismatch").collect()
+    assert mismatched and all(r.line == r.ticket + r.material for r in mismatched)
 
 
 def test_reload_replaces_only_run_slices(spark, data_dir):
