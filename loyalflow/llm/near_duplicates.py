@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalflow.llm.text import mix, n_grams, null_ids, split_words, with_ids
@@ -30,10 +30,13 @@ BANDS, BAND_BINS = 36, 5
 BINS = BANDS * BAND_BINS
 #: All remaining pairs are compared once they are at most so many times the rows that hold them.
 PAIRS_PER_ROW = 64
-#: Bins in which the sketches of a pair may differ by their two-bit marks. At a similarity of 0.8, more differ once in ten million pairs.
-MOST_DIFFERENT = 54
+#: Bins of the finer sketches that are made where many texts are somewhat alike, and how many may differ by their one-bit marks.
+#: At a similarity of 0.8, more differ once in ten million pairs; at 0.7, most pairs differ in more.
+FINE_BINS, FINE_DIFFERENT = 2048, 280
+#: Members of a crowded band that one task compares with as many others.
+BLOCK = 2000
 
-_SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
+_SEEDS = mix(np.arange(1, 2 * FINE_BINS + 1, dtype=np.uint64))
 
 
 def shingle_sets(texts: pd.Series, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,16 +58,16 @@ def shingle_sets(texts: pd.Series, n_words: int) -> tuple[np.ndarray, np.ndarray
     return doc[new], hashes[new]
 
 
-def sketch(doc: np.ndarray, hashes: np.ndarray, n_docs: int) -> np.ndarray:
-    """A row of ``BINS`` values for each of ``n_docs`` sets; rows of empty sets stay unfilled."""
+def sketch(doc: np.ndarray, hashes: np.ndarray, n_docs: int, n_bins: int = BINS) -> np.ndarray:
+    """A row of ``n_bins`` values for each of ``n_docs`` sets; rows of empty sets stay unfilled."""
     empty = np.uint64(0xFFFFFFFFFFFFFFFF)
-    bins = np.full((n_docs, BINS), empty)
-    for number, seed in enumerate(_SEEDS):
+    bins = np.full((n_docs, n_bins), empty)
+    for number, seed in enumerate(_SEEDS[: 2 * n_bins]):
         thrown = mix(hashes ^ seed)
-        at = thrown % np.uint64(BINS) if number < BINS else np.full(len(doc), number - BINS, np.uint64)
+        at = thrown % np.uint64(n_bins) if number < n_bins else np.full(len(doc), number - n_bins, np.uint64)
         # The round stands in the upper bits, so a bin filled in an earlier round keeps its value.
         value = (np.uint64(number) << np.uint64(48)) | (thrown >> np.uint64(16))
-        np.minimum.at(bins.reshape(-1), doc * BINS + at.astype(np.int64), value)
+        np.minimum.at(bins.reshape(-1), doc * n_bins + at.astype(np.int64), value)
         open_docs = (bins == empty).any(axis=1)
         going = open_docs[doc]
         if not going.any():
@@ -83,23 +86,6 @@ def _fingerprints(doc: np.ndarray, hashes: np.ndarray, n_docs: int) -> tuple[np.
     return sums[0], sums[1]
 
 
-def _marks(bins: np.ndarray) -> np.ndarray:
-    """Two bits of every bin: the first bits of all bins in one half of the row's integers, the second bits in the other."""
-    planes = np.zeros((len(bins), 2, -(-BINS // 64) * 64), np.uint8)
-    for k in range(2):
-        planes[:, k, :BINS] = (bins >> np.uint64(k)) & np.uint64(1)
-    return np.packbits(planes, axis=2).reshape(len(bins), -1).view(np.int64)
-
-
-def _alike(one: str, other: str) -> Column:
-    """Whether two classes can have a similarity of 0.8, by the sizes of their sets and the marks of their sketches."""
-    half = -(-BINS // 64)
-    apart = [F.get(f"{one}_marks", F.lit(k)).bitwiseXOR(F.get(f"{other}_marks", F.lit(k))) for k in range(2 * half)]
-    different = sum((F.bit_count(apart[k].bitwiseOR(apart[half + k])) for k in range(half)), F.lit(0))
-    sizes = F.col(f"{one}_size"), F.col(f"{other}_size")
-    return (100 * F.least(*sizes) >= 80 * F.greatest(*sizes)) & (different <= MOST_DIFFERENT)
-
-
 def _sketched(batches: Iterator[pd.DataFrame], n_words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for first in range(0, len(batch), 256):
@@ -107,14 +93,13 @@ def _sketched(batches: Iterator[pd.DataFrame], n_words: int) -> Iterator[pd.Data
             doc, hashes = shingle_sets(part["text"], n_words)
             counts = np.bincount(doc, minlength=len(part))
             bins = sketch(doc, hashes, len(part))
-            marks = list(_marks(bins))
             bins = bins.reshape(len(part), BANDS, BAND_BINS)
             band = np.broadcast_to(_SEEDS[:BANDS], bins.shape[:2])
             for k in range(BAND_BINS):
                 band = mix(band * np.uint64(31) + bins[:, :, k])
             one, two = _fingerprints(doc, hashes, len(part))
             bands = [b if n else b[:0] for b, n in zip(band.view(np.int64), counts, strict=True)]
-            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": counts, "set_a": one, "set_b": two, "bands": bands, "marks": marks})
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": counts, "set_a": one, "set_b": two, "bands": bands})
 
 
 def _sets(batches: Iterator[pd.DataFrame], n_words: int) -> Iterator[pd.DataFrame]:
@@ -125,6 +110,47 @@ def _sets(batches: Iterator[pd.DataFrame], n_words: int) -> Iterator[pd.DataFram
         yield pd.DataFrame({"doc_id": batch["doc_id"], "set_a": one, "set_b": two, "shingles": np.split(hashes.view(np.int64), cuts)})
 
 
+def _fine_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One bit of every bin of a finer sketch."""
+    for batch in batches:
+        for first in range(0, len(batch), 256):
+            part = batch.iloc[first : first + 256]
+            doc = np.repeat(np.arange(len(part)), part["shingles"].str.len())
+            bins = sketch(doc, np.concatenate(part["shingles"].to_list()).view(np.uint64), len(part), FINE_BINS)
+            yield pd.DataFrame({"node": part["node"], "fine": list(np.packbits((bins & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64))})
+
+
+def _alike(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of members from different components that can have a similarity of 0.8, by the sizes and finer sketches of their sets."""
+    one, other = rows[rows["asks"]], rows[~rows["asks"]]
+    found = [np.zeros((0, 2), np.int64)]
+    if len(one) and len(other):
+        node, component, size, outside = (other[c].to_numpy() for c in ("node", "component", "n_shingles", "outside"))
+        fine = np.stack(other["fine"].to_list()).view(np.uint64)
+        for own in one.itertuples(index=False):
+            near = (component != own.component) & (~outside | (node > own.node)) & (100 * np.minimum(size, own.n_shingles) >= 80 * np.maximum(size, own.n_shingles))
+            at = np.flatnonzero(near)
+            at = at[np.bitwise_count(fine[at] ^ own.fine.view(np.uint64)).sum(axis=1) <= FINE_DIFFERENT]
+            found.append(np.column_stack([np.full(len(at), own.node), node[at]]))
+    return pd.DataFrame(np.concatenate(found), columns=["one", "other"])
+
+
+def _alike_across(postings: DataFrame, wanted: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs from one band but different components whose finer sketches allow a link.
+
+    Within a band, only members outside its largest component are compared with all
+    others. A crowded band is cut into blocks, and each pair of blocks is a group of its own.
+    """
+    fine = sets.join(postings.select("node").distinct(), on="node", how="left_semi").mapInPandas(_fine_marks, "node long, fine array<long>")
+    marked = postings.join(wanted.select("node", "n_shingles"), on="node").join(fine, on="node").select(
+        "band", "node", "component", "n_shingles", "fine", (F.col("component") != F.col("largest")).alias("outside"), F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")
+    )
+    own, every = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    one = marked.where("outside").withColumns({"asks": F.lit(True), "left": own}).withColumn("right", every)
+    other = marked.withColumns({"asks": F.lit(False), "right": own}).withColumn("left", every)
+    return one.unionByName(other).groupBy("band", "left", "right").applyInPandas(_alike, "one long, other long")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets have a Jaccard similarity of at least 0.8."""
     both = (
@@ -148,53 +174,50 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 2) -> DataFrame:
 
     Links are searched in rounds over bands that hold more than one component, each
     with its smallest member as its hub. The first round compares every class with one
-    hub, which joins most of a large group at the price of one comparison each. When
-    few pairs from different components are left, those with like sketches are all
-    compared; until then every hub is compared with its whole band, and leaves it.
+    hub and the next with those of all its bands, which joins large groups at the price
+    of a few comparisons each. When few pairs from different components are left, or
+    hubs join no more, finer sketches tell which of the others can still be links.
     """
     folder = fresh_folder(documents.sparkSession, "links")
     docs = with_ids(documents)
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, marks array<long>"
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
     rows = null_ids(docs.mapInPandas(lambda b: _sketched(b, n_words), schema)).checkpoint()
     classes = rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "marks"))
+        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "bands"))
     )
     crowded = classes.select("node", F.explode("bands").alias("band"))
     open_bands = crowded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
     postings = crowded.join(open_bands, on="band").withColumn("component", F.col("node")).checkpoint()
-    wanted = classes.select("node", "set_a", "set_b", "n_shingles", "marks").join(postings.select("node").distinct(), on="node").checkpoint()
+    wanted = classes.select("node", "set_a", "set_b", "n_shingles").join(postings.select("node").distinct(), on="node").checkpoint()
     sets = (
         docs.join(wanted.select(F.col("node").alias("doc_id")), on="doc_id", how="left_semi")
         .mapInPandas(lambda b: _sets(b, n_words), "doc_id long, set_a long, set_b long, shingles array<long>")
         .join(wanted.select(F.col("node").alias("doc_id"), "set_a", "set_b"), on=["doc_id", "set_a", "set_b"])
         .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "shingles").checkpoint()
     )
-    links = None
+    links, before = None, 0
     while True:
         bands = (
             postings.groupBy("band", "component").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("node"))
             .groupBy("band").agg(
-                F.min("node").alias("hub"), F.min_by("component", "node").alias("hub_component"),
+                F.min("node").alias("hub"), F.min_by("component", "node").alias("hub_component"), F.max(F.struct("members", "component")).alias("largest"),
                 ((F.sum("members") ** 2 - F.sum(F.col("members") ** 2)) / 2).alias("pairs"), F.sum("members").alias("members"),
             ).where("pairs > 0").checkpoint()
         )
         members, pairs_left = bands.agg(F.sum("members"), F.sum("pairs")).first()
         if not members:
             break
-        postings = postings.join(bands.select("band", "hub", "hub_component"), on="band")
-        first, last = links is None, links is not None and pairs_left <= PAIRS_PER_ROW * members
+        postings = postings.join(bands.select("band", "hub", "hub_component", "members", F.col("largest.component").alias("largest")), on="band")
+        first = links is None
+        last = not first and (pairs_left <= PAIRS_PER_ROW * members or 2 * pairs_left > before > 0)
         if last:
-            marked = postings.join(wanted.select("node", F.col("n_shingles").alias("size"), "marks"), on="node")
-            one, other = (
-                marked.select("band", F.col("node").alias(n), *(F.col(c).alias(f"{n}_{c}") for c in ("component", "size", "marks")))
-                for n in ("one", "other")
-            )
-            apart = (F.col("one") < F.col("other")) & (F.col("one_component") != F.col("other_component"))
-            pairs = one.join(other.withColumnRenamed("band", "same_band"), on=(F.col("band") == F.col("same_band")) & apart & _alike("one", "other"))
+            pairs = _alike_across(postings, wanted, sets)
         else:
             pairs = postings.where("component != hub_component").select(F.col("hub").alias("one"), F.col("node").alias("other"))
             if first:
                 pairs = pairs.groupBy("other").agg(F.min("one").alias("one"))
+            else:
+                before = pairs_left
         found = _confirmed(pairs.select("one", "other").distinct(), sets)
         # A table read again carries none of the predicates that Spark would infer from all earlier rounds.
         found.write.mode("append").parquet(folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,30 @@ def test_groups_equal_all_pairs(spark, monkeypatch, pairs_per_row):
     assert got == brute_force(rows)
 
 
+def test_large_family_with_few_links(spark, monkeypatch):
+    """3000 texts from one template, 0.68 alike on average: the few links are found in a handful of rounds."""
+    rng, rounds = random.Random(7), []
+    texts = []
+    for i in range(3000):
+        words = [f"w{k}" for k in range(100)]
+        for k in rng.sample(range(0, 100, 2), 5):
+            words[k + rng.randrange(2)] = f"x{i}-{k}"
+        texts.append(words)
+    # Only shingles of the template are shared, so a matrix of these tells what two texts have in common.
+    common = np.array([[f"w{k}" == t[k] and f"w{k + 1}" == t[k + 1] for k in range(99)] for t in texts], np.float32)
+    shared = common @ common.T
+    parent = list(range(3000))
+    for a, b in zip(*np.nonzero(np.triu(100 * shared >= 80 * (198 - shared), 1)), strict=True):
+        low, high = sorted((parent[a], parent[b]))
+        parent = [low if p == high else p for p in parent]
+    assert 0 < sum(p != i for i, p in enumerate(parent)) < 300
+    find = near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda edges: rounds.append(1) or find(edges))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(8)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == dict(enumerate(parent))
+    assert len(rounds) <= 4
+
+
 def test_longer_shingles_allow_fewer_changes(spark):
     words = [f"w{k}" for k in range(100)]
     changed = ["x" if k in (20, 40, 60, 80) else w for k, w in enumerate(words)]
