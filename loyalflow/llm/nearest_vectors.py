@@ -1,9 +1,9 @@
 """Nearest vectors by inner product, with candidates abandoned after a few dimensions.
 
 Vectors are dealt into lists around centres fitted on a bounded sample, and a query
-looks only into the lists of its nearest centres. How many these have to be depends on
-the vectors: some queries are compared with all rows, which tells how many lists hold
-their true neighbours. In the lists, randomly rotated vectors are scanned in blocks of
+looks only into the lists that are nearest by their centres, or by the best vector of the
+sample in each. Which order is better and how many lists it takes depends on the vectors:
+some queries are compared with all rows, which tells where their true neighbours are. In the lists, randomly rotated vectors are scanned in blocks of
 columns. The distance over the columns seen gives a lower bound of the whole distance at
 a chosen significance, and so an upper bound of the inner product; candidates that will
 hardly reach the best ones found are dropped. Survivors are scored exactly on the
@@ -29,8 +29,8 @@ LIST_ROWS, BLOCK_ROWS, PROBES = 4000, 8000, 10
 TRIAL_QUERIES, LIST_RECALL = 256, 0.95
 MOST_LISTS = 4096
 COLUMNS = 16
-#: How far, in units of one by the root of the columns seen, a distance may come out below its estimate.
-PATIENCE = 2.1
+#: How far, in units of one by the root of the columns seen, the root of an estimated distance may exceed the true one.
+PATIENCE = 1.0
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -72,8 +72,27 @@ def _compare(batches: Iterator[pd.DataFrame], ids: np.ndarray, queries: np.ndarr
     yield pd.DataFrame({"query": query, "score": scores[query, at], "list": lists[query, at]})
 
 
-def _lists_needed(assigned: DataFrame, centres: np.ndarray, k: int) -> int:
-    """Number of nearest lists that hold ``LIST_RECALL`` of the true neighbours, by a comparison of some queries with all rows."""
+class Router:
+    """Order in which a query looks into lists: by their centres, or by the best sampled vector in each."""
+
+    def __init__(self, centres: np.ndarray, sample: np.ndarray):
+        self.centres, self.by_sample = centres, False
+        home = (sample @ centres.T).argmax(axis=1)
+        order = np.argsort(home, kind="stable")
+        self.sample, self.home = sample[order], home[order]
+        self.lists, self.starts = np.unique(self.home, return_index=True)
+
+    def order(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """All lists for each query; ``scores`` are those of the sampled vectors."""
+        value = queries @ self.centres.T
+        if self.by_sample and len(self.lists):
+            value = np.full_like(value, -np.inf)
+            value[:, self.lists] = np.maximum.reduceat(scores, self.starts, axis=1)
+        return np.argsort(-value, axis=1, kind="stable")
+
+
+def _lists_needed(assigned: DataFrame, router: Router, k: int) -> int:
+    """Number of lists, in the router's better order, that hold ``LIST_RECALL`` of the true neighbours, by a comparison of some queries with all rows."""
     trial = assigned.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIAL_QUERIES).select("vec_id", "vector").toPandas()
     if trial.empty:
         return 1
@@ -83,39 +102,45 @@ def _lists_needed(assigned: DataFrame, centres: np.ndarray, k: int) -> int:
     found = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query", "list").toPandas()
     if found.empty:
         return 1
-    place = np.argsort(np.argsort(-(queries @ centres.T), axis=1, kind="stable"), axis=1)
-    places = np.sort(place[found["query"], found["list"]])
-    return int(places[math.ceil(LIST_RECALL * len(places)) - 1]) + 1
-
-
-def _ask(batches: Iterator[pd.DataFrame], centres: np.ndarray, n: int, sample: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
-    """The ``n`` nearest lists of each query, and a score that twice ``k`` other vectors in them are known to reach."""
-    longest, home = np.linalg.norm(sample, axis=1).max(initial=0), (sample @ centres.T).argmax(axis=1)
+    needed = {}
+    for router.by_sample in (False, True):
+        place = np.argsort(router.order(queries, queries @ router.sample.T), axis=1, kind="stable")
+        places = np.sort(place[found["query"], found["list"]])
+        needed[router.by_sample] = int(places[math.ceil(LIST_RECALL * len(places)) - 1]) + 1
+    router.by_sample = needed[True] <= needed[False]
+    return needed[router.by_sample]
+
+
+def _ask(batches: Iterator[pd.DataFrame], router: Router, n: int, k: int) -> Iterator[pd.DataFrame]:
+    """The first ``n`` lists of each query, and a score that twice ``k`` other vectors in them are known to reach."""
+    longest = np.linalg.norm(router.sample, axis=1).max(initial=0)
     for batch in batches:
         for first in range(0, len(batch), 256):
             part = batch.iloc[first : first + 256]
             own = np.stack(part["vector"].to_list())
-            near = np.argsort(-(own @ centres.T), axis=1, kind="stable")[:, :n]
+            scores = own @ router.sample.T
+            near = router.order(own, scores)[:, :n]
             least = np.full(len(part), -np.inf)
-            if len(sample) > 2 * k:
-                open_lists = np.zeros((len(part), len(centres)), bool)
+            if len(router.sample) > 2 * k:
+                open_lists = np.zeros((len(part), len(router.centres)), bool)
                 np.put_along_axis(open_lists, near, True, axis=1)
-                scores = np.where(open_lists[:, home], own @ sample.T, -np.inf)
+                scores = np.where(open_lists[:, router.home], scores, -np.inf)
                 # One more than wanted, as the query itself may be in the sample.
                 least = np.partition(scores, -2 * k - 1, axis=1)[:, -2 * k - 1] - 1e-9 * longest * np.linalg.norm(own, axis=1)
             yield part.assign(least=least, lists=list(near.astype(np.int32)))
 
 
 def scan(
-    query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, squares: np.ndarray, partial: np.ndarray, k: int
+    query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, squares: np.ndarray, partial: np.ndarray, k: int,
+    least: float = -np.inf,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Positions and exact scores of candidates that may be among the ``k`` best for a query.
 
     ``squares`` has the squared length of each candidate, ``partial`` its squared
-    distance from the query over the first block of columns.
+    distance from the query over the first block of columns, and ``least`` is a score that the best are known to reach.
     """
     size, own = len(query), query @ query
-    left, least = np.arange(len(rotated)), -np.inf
+    left = np.arange(len(rotated))
     for seen in range(COLUMNS, size, COLUMNS):
         if len(left) <= k:
             break
@@ -127,12 +152,12 @@ def scan(
         # Exact scores of the candidates that lead up to here tell what the others have to reach.
         leading = left[np.argpartition(distance - squares[left], k - 1)[:k]]
         least = max(least, (vectors[leading] * query).sum(axis=1).min())
-        bound = (own + squares[left] - distance * max(0.0, 1 - PATIENCE / math.sqrt(seen)) ** 2) / 2
+        bound = (own + squares[left] - distance / (1 + PATIENCE / math.sqrt(seen)) ** 2) / 2
         hopeful = bound >= least - 1e-9 * (own + squares[left])
         left, partial = left[hopeful], partial[hopeful]
     if len(left) > k:
         # A matrix product is quick, but its last digits depend on a row's place; so it only tells which scores are needed.
-        rough = (vectors @ query)[left]
+        rough = vectors[left] @ query
         left = left[rough >= np.partition(rough, -k)[-k] - 1e-9 * (own + squares[left])]
     return left, (vectors[left] * query).sum(axis=1)
 
@@ -148,7 +173,7 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, turn: np.ndarray, k: i
             turned = query @ turn
             partial = np.maximum(begun - 2 * (first @ turned[:COLUMNS]) + turned[:COLUMNS] @ turned[:COLUMNS], 0)
             # One more than wanted, as the query itself may be among the candidates.
-            at, scores = scan(query, turned, own, rotated, squares, partial, k + 1)
+            at, scores = scan(query, turned, own, rotated, squares, partial, k + 1, least)
             wanted = (ids[at] != query_id) & (scores >= least)
             at, scores = at[wanted], scores[wanted]
             best = np.lexsort((ids[at], -scores))[:k]
@@ -181,7 +206,8 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20) -> Dat
     n_lists = max(1, min(count // LIST_ROWS, MOST_LISTS, len(sample)))
     centres = _centres(sample, n_lists) if len(sample) else np.zeros((1, size))
     assigned = rows.mapInPandas(lambda b: _assign(b, centres), "vec_id long, vector array<double>, is_query boolean, list int").checkpoint()
-    n_near = max(PROBES, _lists_needed(assigned, centres, k))
+    router = Router(centres, sample)
+    n_near = max(PROBES, _lists_needed(assigned, router, k))
     counts = assigned.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = {r["list"]: r["blocks"] for r in counts.collect()}
     n_blocks = F.array(*(F.lit(blocks.get(i, 0)) for i in range(n_lists)))
@@ -189,7 +215,7 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20) -> Dat
     own = own.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.get(n_blocks, F.col("list"))).cast("int"))
     asked = (
         assigned.where("is_query").select("vec_id", "vector")
-        .mapInPandas(lambda b: _ask(b, centres, n_near, sample, k), "vec_id long, vector array<double>, least double, lists array<int>")
+        .mapInPandas(lambda b: _ask(b, router, n_near, k), "vec_id long, vector array<double>, least double, lists array<int>")
         .select("vec_id", "vector", "least", F.explode("lists").alias("list"))
         .where(F.get(n_blocks, F.col("list")) > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.get(n_blocks, F.col("list")) - 1)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,6 @@ from loyalflow.sources.sinks import shared_root
 CAPACITY = 2048
 #: Pieces that one task packs at a time.
 PARTITION_PIECES = 100_000
-#: Times that documents are exchanged at most; each round only keeps what saves sequences.
-EXCHANGES = 3
 
 _CUT = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PACKED = "row long, length long, sequence_id long, offset long, settled boolean"
@@ -66,8 +65,8 @@ def least_sequences(lengths: np.ndarray) -> int:
     For each threshold k, pieces over CAPACITY - k count as full, those under k as
     nothing and others as they are: no sequence can hold more than its capacity then.
     """
-    count = np.bincount(lengths, minlength=CAPACITY + 1)
-    pieces, tokens = (np.concatenate([[0], np.cumsum(x)]) for x in (count, count * np.arange(CAPACITY + 1)))
+    by_length = np.bincount(lengths, minlength=CAPACITY + 1)
+    pieces, tokens = (np.concatenate([[0], np.cumsum(x)]) for x in (by_length, by_length * np.arange(CAPACITY + 1)))
     k = np.arange(CAPACITY // 2 + 1)
     full = pieces[-1] - pieces[CAPACITY - k + 1]
     between = tokens[CAPACITY - k + 1] - tokens[k]
@@ -104,7 +103,7 @@ def _pack(key: tuple, pieces: pd.DataFrame, exchange: int) -> pd.DataFrame:
     settled = (filled == CAPACITY) | (len(filled) == least_sequences(lengths))
     # Even certified partitions hand in their emptiest sequence: two of them may make one.
     settled[np.argmin(filled)] = filled.min() == CAPACITY
-    first = (exchange << 56) + (key[0] << 24)
+    first = (exchange << 44) + (key[0] << 17)
     return pd.DataFrame({"row": pieces["row"], "length": lengths, "sequence_id": first + sequence, "offset": offset, "settled": settled[sequence]})
 
 
@@ -127,7 +126,8 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None) -> DataF
     placed = _packed(pieces, pieces.count(), 0)
     done = placed.where("settled")
     left = placed.where("not settled")
-    for exchange in range(1, EXCHANGES + 1):
+    # Every exchange but the last saves a sequence, so this ends.
+    for exchange in count(1):
         n_pieces, before = left.agg(F.count(F.lit(1)), F.count_distinct("sequence_id")).first()
         if before < 2:
             break

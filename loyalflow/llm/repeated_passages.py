@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalflow.llm.exchange import QUESTION, answers, in_chunks, questions, totals
-from loyalflow.llm.text import NO_ID, Words, mix, n_grams, null_ids, split_words, with_ids
+from loyalflow.llm.text import NO_ID, SPACE_PATTERN, Words, encoded, mix, n_grams, null_ids, split_words, with_ids
 
 WINDOW, ANCHOR = 13, 6
 #: Around an anchor in more documents than this, each window goes to a shard of its own choice.
@@ -258,12 +258,13 @@ def _remove(key: tuple, docs: pd.DataFrame, told: pd.DataFrame, n_shards: int) -
     np.add.at(covered, repeated + WINDOW, -1)
     gone = np.cumsum(covered)[:-1] > 0
     n_words, n_removed = (np.bincount(d, minlength=len(docs)) for d in (words.doc, words.doc[gone]))
+    kept, begins = docs["text"].to_list(), np.cumsum([1, *(len(encoded(t)) + 1 for t in docs["text"])])
     cuts = np.cumsum([0, *n_words])
-    kept = []
-    for text, removed, a, b in zip(docs["text"], n_removed, cuts, cuts[1:], strict=False):
-        own = ("" if text is None else text).encode("utf-8", "replace").split()
-        stay = own if not removed else [own[i] for i in np.flatnonzero(~gone[a:b])]
-        kept.append(b" ".join(stay).decode())
+    for at in np.flatnonzero(n_removed):
+        own = np.diff(np.concatenate([[0], gone[cuts[at] : cuts[at + 1]].astype(np.int8), [0]]))
+        runs = np.column_stack([np.flatnonzero(own > 0), np.flatnonzero(own < 0) - 1]) + cuts[at]
+        edges = [begins[at], *(e for first, last in runs for e in (words.start[first], words.end[last])), begins[at + 1] - 1]
+        kept[at] = b"".join(words.data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
     return pd.DataFrame({"doc_id": docs["doc_id"], "n_words": n_words, "n_removed": n_removed, "kept_text": kept})
 
 
@@ -271,10 +272,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept_text)`` for each row of ``documents(doc_id, text)``.
 
     Every word is removed that lies in a run of 13 words which also starts in a
-    document with a smaller id; all runs are judged on the input. The words left are
-    joined by single spaces. A null text has no words. Rows that share an id never
-    remove each other's text; a row without an id removes nothing and loses nothing.
-    Other columns are ignored.
+    document with a smaller id; all runs are judged on the input. White space goes only
+    between removed words, so what is left keeps its lines. A null text has no words and
+    stays null. Rows that share an id never remove each other's text; a row without an id
+    removes nothing and loses nothing. Other columns are ignored.
     """
     docs, n = in_chunks(with_ids(documents))
     spread = (
@@ -291,5 +292,22 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
 
 def kept_digests(documents: DataFrame) -> DataFrame:
-    """The result of removal with a SHA-256 digest in place of each text."""
-    return remove_repeated_passages(documents).select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+    """The result of removal with a SHA-256 digest in place of each text, that of its words joined by single spaces."""
+    words = F.array_join(F.array_remove(F.split(F.coalesce("kept_text", F.lit("")), SPACE_PATTERN), ""), " ")
+    return remove_repeated_passages(documents).select("doc_id", "n_words", "n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))
+
+
+def without_repeated_passages(documents: DataFrame) -> DataFrame:
+    """``documents`` with all their columns, repeated passages cut out of ``text``.
+
+    Texts that lose nothing, null and empty ones included, stay as they are, and so do rows
+    without an id. A document that loses its last word is dropped. Of several rows with one
+    id, all take the text of the same one.
+    """
+    left = "left"
+    while left in documents.columns:
+        left += "_"
+    cut = remove_repeated_passages(documents).where("n_removed > 0").dropDuplicates(["doc_id"])
+    cut = cut.select("doc_id", F.struct((F.col("n_removed") < F.col("n_words")).alias("any"), F.col("kept_text").alias("text")).alias(left))
+    joined = documents.join(cut, on="doc_id", how="left").where(F.coalesce(F.col(left)["any"], F.lit(True)))
+    return joined.withColumn("text", F.coalesce(F.col(left)["text"], "text")).select(documents.columns)

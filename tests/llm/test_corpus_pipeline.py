@@ -18,3 +18,23 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_dir):
         ids = set(left)
     packed = corpus_pipeline.run(spark, root)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == ids
+
+
+def test_what_stages_do_to_texts(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    passage = " ".join(f"w{k}" for k in range(20))
+    own = lambda name: "\n  ".join(f"{name}{k}" for k in range(15))
+    # A credential made up for the test.
+    secret = "password = Zk3JxQ9vTb7LmW2c"
+    texts = {1: f"{own('a')}\n{passage}", 2: f"{own('b')}\n\t{passage}\n  {own('c')}", 3: passage, 4: f"{own('d')} {secret}", 5: f"{own('a')}\n{passage} x", 6: "short", 7: None}
+    docs = spark.createDataFrame([(i, t, "en", "web", 0, "x") for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long, kept_text string")
+    stages = dict(corpus_pipeline.STAGES)
+    left = {}
+    for name in ("quality rules", "near duplicates", "repeated passages", "secrets"):
+        docs = stages[name](spark, docs, str(tmp_path)).checkpoint()
+        left[name] = {r.doc_id: r.text for r in docs.collect()}
+    assert left["quality rules"] == {i: texts[i] for i in (1, 2, 3, 4, 5)}
+    assert left["near duplicates"] == {i: texts[i] for i in (1, 2, 3, 4)}
+    assert left["repeated passages"] == {1: texts[1], 2: f"{own('b')}\n\t\n  {own('c')}", 4: texts[4]}
+    assert "Zk3JxQ9vTb7LmW2c" not in left["secrets"][4] and left["secrets"][4].startswith(own("d"))
+    assert all(r.n_chars == len(r.text) for r in docs.collect())

@@ -45,6 +45,33 @@ def test_recall_without_clusters(spark, monkeypatch):
     assert sum(len(found & set(best(ids, vectors, i, 10))) for i, found in got.items()) >= 0.9 * 10 * len(got)
 
 
+def test_scan_abandons_most_candidates():
+    rng = np.random.default_rng(6)
+    vectors, k = rng.normal(size=(40, 64)).repeat(200, 0) + 0.6 * rng.normal(size=(8000, 64)), 20
+    turn = np.linalg.qr(rng.normal(size=(64, 64)))[0]
+    rotated, squares = vectors @ turn, (vectors**2).sum(axis=1)
+    found, left = 0, []
+    for own in range(50):
+        partial = ((rotated[:, : nv.COLUMNS] - rotated[own, : nv.COLUMNS]) ** 2).sum(axis=1)
+        scored = []
+        at, scores = nv.scan(vectors[own], rotated[own], Counted(vectors, scored), rotated, squares, partial, k + 1)
+        left.append(sum(scored))
+        found += len(set(at[np.argsort(-scores)][: k + 1]) & {own, *best(np.arange(8000), vectors, own, k)})
+    assert found >= 0.98 * 50 * (k + 1)
+    assert np.median(left) < 0.5 * len(vectors)
+
+
+class Counted:
+    """Vectors that note how many of them are read in full."""
+
+    def __init__(self, vectors, read):
+        self.vectors, self.read = vectors, read
+
+    def __getitem__(self, at):
+        self.read.append(len(at))
+        return self.vectors[at]
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.5, 1.0]), (2, [0.5, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]), (7, [None, 1.0]), (8, [1.0]), (9, []), (None, [1.0, 1.0])]

@@ -39,6 +39,17 @@ def test_packing_keeps_all_tokens(spark, monkeypatch, partition_pieces):
     assert pieces["sequence_id"].nunique() <= packing.least_sequences(pieces["length"].to_numpy()) + 2
 
 
+def test_exchanges_go_on_while_they_save_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PARTITION_PIECES", 6)
+    exchanges, pack = [], packing._packed
+    monkeypatch.setattr(packing, "_packed", lambda pieces, n, exchange: exchanges.append(exchange) or pack(pieces, n, exchange))
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(k, "no " * rng.randrange(300, 1300)) for k in range(2000)], "doc_id long, text string")
+    pieces = packing.pack_documents(docs).toPandas()
+    # The first is no exchange, and the last one saves nothing.
+    assert len(exchanges) > 5 and pieces["sequence_id"].nunique() <= 1.12 * packing.least_sequences(pieces["length"].to_numpy())
+
+
 def test_lower_bound_and_best_fit():
     assert packing.least_sequences(np.array([1100, 1100, 1100, 900, 3])) == 3
     assert packing.least_sequences(np.array([2048, 1])) == 2

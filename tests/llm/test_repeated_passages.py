@@ -52,10 +52,11 @@ def test_removal_equals_all_windows(spark, common):
 
     rp._send, rp._remove = patched(send), patched(remove)
     try:
-        got = sorted(map(tuple, rp.remove_repeated_passages(docs).collect()), key=str)
+        left = rp.remove_repeated_passages(docs).collect()
     finally:
         rp._send, rp._remove = send, remove
-    assert got == plain(rows)
+    got = [(*r[:3], " ".join(w.decode() for w in (r.kept_text or "").encode().split())) for r in left]
+    assert sorted(got, key=str) == plain(rows)
 
 
 def test_matching_statistics():
