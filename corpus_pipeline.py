@@ -12,35 +12,38 @@ from pyspark.sql import functions as F
 from loyalflow.llm.near_duplicates import without_near_duplicates
 from loyalflow.llm.packing import pack_documents
 from loyalflow.llm.quality_rules import without_low_quality
-from loyalflow.llm.repeated_passages import remove_repeated_passages
+from loyalflow.llm.repeated_passages import without_repeated_passages
 from loyalflow.llm.secrets import without_secrets
 from loyalflow.sources.sinks import fresh_folder
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with the lengths of their changed texts."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that a quality rule rejects."""
+    """Drop documents that a quality rule rejects, null and empty texts among them."""
     return without_low_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates. Null and empty texts resemble nothing and stay."""
     return without_near_duplicates(docs, n_words=5)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages that an earlier document holds; texts without any stay as they are."""
-    cut = remove_repeated_passages(docs).where("n_removed > 0").dropDuplicates(["doc_id"]).select("doc_id", "kept_text")
-    text = F.coalesce("kept_text", "text")
-    return docs.join(cut, on="doc_id", how="left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut passages that an earlier document holds, and drop documents of which nothing is left. Other texts, null and empty ones included, stay as they are."""
+    return _measured(without_repeated_passages(docs))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Put a mark in place of credentials."""
-    return without_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Put a mark in place of credentials. Null and empty texts stay as they are."""
+    return _measured(without_secrets(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
+    """Place every document's tokens in training sequences; a null or empty text has its closing token only."""
     return pack_documents(docs)
 
 
