@@ -33,6 +33,8 @@ PAIRS_PER_ROW = 64
 #: Bins of the finer sketches that are made where many texts are somewhat alike, and how many may differ by their one-bit marks.
 #: At a similarity of 0.8, more differ once in ten million pairs; at 0.7, most pairs differ in more.
 FINE_BINS, FINE_DIFFERENT = 2048, 280
+#: The same for the first 64-bit integers of these marks.
+PART, PART_DIFFERENT = 8, 92
 #: Members of a crowded band that one task compares with as many others.
 BLOCK = 2000
 
@@ -120,8 +122,11 @@ def _fine_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"node": part["node"], "fine": list(np.packbits((bins & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64))})
 
 
-def _alike(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of members from different components that can have a similarity of 0.8, by the sizes and finer sketches of their sets."""
+def _alike(rows: pd.DataFrame, nearest: bool) -> pd.DataFrame:
+    """Pairs of members from different components that can have a similarity of 0.8, by the sizes and finer sketches of their sets.
+
+    With ``nearest``, a member is paired only with the most similar one of each other component.
+    """
     one, other = rows[rows["asks"]], rows[~rows["asks"]]
     found = [np.zeros((0, 2), np.int64)]
     if len(one) and len(other):
@@ -130,25 +135,31 @@ def _alike(rows: pd.DataFrame) -> pd.DataFrame:
         for own in one.itertuples(index=False):
             near = (component != own.component) & (~outside | (node > own.node)) & (100 * np.minimum(size, own.n_shingles) >= 80 * np.maximum(size, own.n_shingles))
             at = np.flatnonzero(near)
-            at = at[np.bitwise_count(fine[at] ^ own.fine.view(np.uint64)).sum(axis=1) <= FINE_DIFFERENT]
+            mine = own.fine.view(np.uint64)
+            # The first marks drop most of the unlike ones.
+            at = at[np.bitwise_count(fine[at, :PART] ^ mine[:PART]).sum(axis=1) <= PART_DIFFERENT]
+            different = np.bitwise_count(fine[at] ^ mine).sum(axis=1)
+            at, different = at[different <= FINE_DIFFERENT], different[different <= FINE_DIFFERENT]
+            if nearest:
+                at = at[np.argsort(different, kind="stable")]
+                at = at[np.unique(component[at], return_index=True)[1]]
             found.append(np.column_stack([np.full(len(at), own.node), node[at]]))
     return pd.DataFrame(np.concatenate(found), columns=["one", "other"])
 
 
-def _alike_across(postings: DataFrame, wanted: DataFrame, sets: DataFrame) -> DataFrame:
+def _alike_across(postings: DataFrame, wanted: DataFrame, fine: DataFrame, nearest: bool) -> DataFrame:
     """Pairs from one band but different components whose finer sketches allow a link.
 
     Within a band, only members outside its largest component are compared with all
     others. A crowded band is cut into blocks, and each pair of blocks is a group of its own.
     """
-    fine = sets.join(postings.select("node").distinct(), on="node", how="left_semi").mapInPandas(_fine_marks, "node long, fine array<long>")
     marked = postings.join(wanted.select("node", "n_shingles"), on="node").join(fine, on="node").select(
         "band", "node", "component", "n_shingles", "fine", (F.col("component") != F.col("largest")).alias("outside"), F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")
     )
     own, every = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     one = marked.where("outside").withColumns({"asks": F.lit(True), "left": own}).withColumn("right", every)
     other = marked.withColumns({"asks": F.lit(False), "right": own}).withColumn("left", every)
-    return one.unionByName(other).groupBy("band", "left", "right").applyInPandas(_alike, "one long, other long")
+    return one.unionByName(other).groupBy("band", "left", "right").applyInPandas(lambda rows: _alike(rows, nearest), "one long, other long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -176,7 +187,8 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 2) -> DataFrame:
     with its smallest member as its hub. The first round compares every class with one
     hub and the next with those of all its bands, which joins large groups at the price
     of a few comparisons each. When few pairs from different components are left, or
-    hubs join no more, finer sketches tell which of the others can still be links.
+    hubs join no more, finer sketches tell which of the others can still be links: first
+    the most similar ones are confirmed, which leaves few, and then all that remain.
     """
     folder = fresh_folder(documents.sparkSession, "links")
     docs = with_ids(documents)
@@ -195,7 +207,7 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 2) -> DataFrame:
         .join(wanted.select(F.col("node").alias("doc_id"), "set_a", "set_b"), on=["doc_id", "set_a", "set_b"])
         .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "shingles").checkpoint()
     )
-    links, before = None, 0
+    links, fine, before = None, None, 0
     while True:
         bands = (
             postings.groupBy("band", "component").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("node"))
@@ -208,10 +220,13 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 2) -> DataFrame:
         if not members:
             break
         postings = postings.join(bands.select("band", "hub", "hub_component", "members", F.col("largest.component").alias("largest")), on="band")
-        first = links is None
-        last = not first and (pairs_left <= PAIRS_PER_ROW * members or 2 * pairs_left > before > 0)
-        if last:
-            pairs = _alike_across(postings, wanted, sets)
+        first, last = links is None, fine is not None
+        nearest = not first and not last and (pairs_left <= PAIRS_PER_ROW * members or 2 * pairs_left > before > 0)
+        if nearest:
+            crowd = postings.select("node").distinct()
+            fine = sets.join(crowd, on="node", how="left_semi").mapInPandas(_fine_marks, "node long, fine array<long>").checkpoint()
+        if nearest or last:
+            pairs = _alike_across(postings, wanted, fine, nearest)
         else:
             pairs = postings.where("component != hub_component").select(F.col("hub").alias("one"), F.col("node").alias("other"))
             if first:
@@ -226,7 +241,7 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 2) -> DataFrame:
         if last:
             break
         postings = (
-            postings.where(F.lit(first) | (F.col("node") != F.col("hub"))).select("band", "node").join(components, on="node", how="left")
+            postings.where(F.lit(first or nearest) | (F.col("node") != F.col("hub"))).select("band", "node").join(components, on="node", how="left")
             .select("band", "node", F.coalesce("component", "node").alias("component")).checkpoint()
         )
     members = classes.select("set_a", "set_b", "node")

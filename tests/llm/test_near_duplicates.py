@@ -79,7 +79,7 @@ def test_large_family_with_few_links(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "connected_components", lambda edges: rounds.append(1) or find(edges))
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(8)
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == dict(enumerate(parent))
-    assert len(rounds) <= 4
+    assert len(rounds) <= 5
 
 
 def test_longer_shingles_allow_fewer_changes(spark):
