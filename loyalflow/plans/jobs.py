@@ -22,6 +22,7 @@ from loyalflow.operators import pos as P
 from loyalflow.operators import products as Pr
 from loyalflow.operators import publish as U
 from loyalflow.operators import reconcile as R
+from loyalflow.operators import refunds as Re
 from loyalflow.operators import scope as S
 from loyalflow.operators import shortfalls as Sh
 from loyalflow.plans import load as L
@@ -364,6 +365,10 @@ def card_use_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return Cu.card_use_conflicts(Inputs.from_parquet(spark, root).sales_lines)
 
 
+def refund_purchase_match(spark: SparkSession, root: str) -> DataFrame:
+    return Re.refund_purchase_match(Inputs.from_parquet(spark, root).sales_lines)
+
+
 def materials_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return Pr.materials_bought_together(_stages(spark, root).sales)
 

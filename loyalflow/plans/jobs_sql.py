@@ -884,6 +884,28 @@ FROM (
 ) USING (day, store)
 """)
 
+REFUND_PURCHASE_MATCH_SQL = f"""
+WITH items AS (
+  SELECT rtrim(customer, ' ') AS customer, rtrim(ticket, ' ') AS ticket, rtrim(material, ' ') AS material, sum(quantity) AS quantity,
+    sum(CASE WHEN ticket_total = 0 THEN 0 ELSE {_hround(f"({_NATURAL} * {_cents('gross')} * 1000)", _cents("ticket_total"))} END) AS points
+  FROM sales_lines WHERE customer_type = 1 AND customer IS NOT NULL GROUP BY 1, 2, 3
+),
+timed AS (
+  SELECT *, try_strptime(split_part(ticket, '-', 2) || split_part(ticket, '-', 5), '%Y%m%d%H%M') AS minute FROM items
+  WHERE regexp_full_match(ticket, '[^-]*-[0-9]{{8}}-[^-]*-[^-]*-[0-9]{{4}}')
+),
+matched AS (
+  SELECT r.*, p.ticket AS purchase_ticket, p.points AS purchase_points, p.quantity AS bought,
+    row_number() OVER (PARTITION BY r.customer, r.ticket, r.material ORDER BY p.minute DESC NULLS LAST, p.ticket DESC) AS nth
+  FROM timed r LEFT JOIN timed p ON p.customer = r.customer AND p.material = r.material AND p.quantity > 0 AND p.minute < r.minute
+  WHERE r.quantity < 0 AND r.minute IS NOT NULL
+)
+SELECT customer, ticket, material, CAST(quantity AS DECIMAL(18, 3)) AS quantity, CAST(CAST(points AS DECIMAL(18, 0)) / 1000 AS DECIMAL(18, 3)) AS points,
+  purchase_ticket, CAST(CAST(purchase_points AS DECIMAL(18, 0)) / 1000 AS DECIMAL(18, 3)) AS purchase_points,
+  CAST(bought + sum(quantity) OVER (PARTITION BY customer, material, purchase_ticket) AS DECIMAL(18, 3)) AS quantity_left
+FROM matched WHERE nth = 1
+"""
+
 
 def _on_accepted_rows(chain_name: str) -> str:
     return run_ctes_for(chain_name).replace("FROM pos_lines", "FROM accepted_pos").replace("FROM sales_lines", "FROM accepted_sales")

@@ -102,6 +102,10 @@ class Targets:
     def fact(self) -> str:
         return f"{self.root}/fact"
 
+    @property
+    def erased(self) -> str:
+        return f"{self.root}/erased"
+
     @property
     def progress(self) -> str:
         return f"{self.root}/progress"
@@ -165,12 +169,30 @@ def with_written_basket(stages: Stages, eligible_path: str, basket_path: str) ->
     return stages.using(enriched=enriched, basket=enriched)
 
 
+ERASED_SCHEMA = _schema_of(("digest", T.StringType()))
+
+
+def customer_digest(customer: str | Column) -> Column:
+    return F.sha2(E.col(customer), 256)
+
+
+def without_erased(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """The same rows with a NULL customer where it is on the list ``erased(digest)``."""
+    listed = erased.distinct().withColumn("listed", F.lit(True))
+    marked = rows.withColumn("digest", customer_digest("customer")).join(listed, on="digest", how="left")
+    return marked.withColumn("customer", F.when(F.col("listed").isNull(), F.col("customer"))).select(*rows.columns)
+
+
 def compute(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targets) -> Stages:
-    """All steps of a load up to its movements, each written and read back."""
+    """All steps of a load up to its movements, each written and read back; erased customers are NULL in them."""
     stages = Stages(inputs, cfg).using(pos_staged=stage_pos(spark, inputs, cfg, targets))
     stages = with_written_basket(stages, targets.eligible_work, targets.basket_work)
-    sinks.write_snapshot(stages.accrual, targets.accrual)
-    sinks.write_snapshot(stages.redemption, targets.redemption)
+    accrual, redemption = stages.accrual, stages.redemption
+    if sinks.path_exists(spark, targets.erased):
+        erased = sinks.read_table(spark, targets.erased, ERASED_SCHEMA)
+        accrual, redemption = without_erased(accrual, erased), without_erased(redemption, erased)
+    sinks.write_snapshot(accrual, targets.accrual)
+    sinks.write_snapshot(redemption, targets.redemption)
     return stages.using(accrual=spark.read.parquet(targets.accrual), redemption=spark.read.parquet(targets.redemption))
 
 

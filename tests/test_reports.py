@@ -9,7 +9,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from loyalflow.operators import customers, products, shortfalls
+from loyalflow.operators import customers, products, refunds, shortfalls
 
 MOVEMENT = "customer string, day int, movement_type string, points_accrued decimal(12,3), points_redeemed long"
 
@@ -96,3 +96,31 @@ def test_scores_count_strictly_smaller_values(spark):
         for r in got:
             assert r[score] == 1 + 5 * sum(o[value] < r[value] for o in got) // len(got)
     assert customers.customer_value_segments(sales.where(F.lit(False))).count() == 0
+
+
+def test_refunds_match_the_latest_earlier_purchase(spark):
+    rng = random.Random(12)
+    rows = []
+    for k in range(900):
+        customer = "busy" if k % 3 == 0 else f"c{rng.randrange(12)}"
+        ticket = f"S-2024040{rng.randrange(1, 4)}-01-{k:04d}-09{rng.randrange(12):02d}"
+        total = D(rng.choice([0, 2000, -1500, 3333]))
+        rows += [(1, customer, ticket, f"m{rng.randrange(3)}", D(rng.choice([1, 2, 3, -1, -2])), total / 3, total) for _ in range(rng.choice([1, 1, 2]))]
+    odd = [(3, "c1", rows[0][2], "m1", D(-1), D(1), D(9)), (1, None, rows[0][2], "m1", D(-1), D(1), D(9))]
+    odd += [(1, "c1", ticket, "m1", D(-1), D(1), D(9)) for ticket in ("none", "S-20240230-01-1-0900", "S-20240401-01-1-2460")]
+    schema = "customer_type int, customer string, ticket string, material string, quantity decimal(12,3), gross decimal(14,2), ticket_total decimal(14,2)"
+    got = refunds.refund_purchase_match(spark.createDataFrame(rows + odd, schema)).collect()
+
+    pieces = Counter()
+    for _, customer, ticket, material, quantity, *_ in rows:
+        pieces[customer, ticket, material] += quantity
+    when = lambda key: (key[1][2:10], key[1][-4:])
+    latest = {
+        r: max((p for p, n in pieces.items() if n > 0 and p[::2] == r[::2] and when(p) < when(r)), key=lambda p: (when(p), p[1]), default=None)
+        for r, quantity in pieces.items() if quantity < 0
+    }
+    left = {p: pieces[p] + sum(pieces[r] for r, own in latest.items() if own == p) for p in latest.values() if p}
+    assert len(got) == len(latest)
+    assert {(r.customer, r.ticket, r.material): (r.quantity, r.purchase_ticket, r.quantity_left) for r in got} == {
+        r: (pieces[r], p and p[1], p and left[p]) for r, p in latest.items()
+    }
