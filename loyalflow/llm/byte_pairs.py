@@ -14,8 +14,9 @@ import hashlib
 import heapq
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
@@ -27,28 +28,37 @@ from loyalflow.llm.vocabulary import BYTE_SPLIT, byte_letters, read_vocabulary,
 
 #: Bytes that a window holds beyond the lookahead.
 WINDOW = 4096
-#: Distinct pieces whose tokens a worker remembers.
-REMEMBERED = 300_000
+#: Memory for remembered results of each kind in a worker, in bytes, and the longest text worth remembering.
+REMEMBERED_BYTES, LONGEST_REMEMBERED = 64 << 20, 200
+#: Characters that are encoded at a time, up to the end of a stretch.
+BLOCK = 1 << 16
 
 #: White space as the tokenizers' patterns have it.
 SPACES = " \t-\r" + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 #: No token crosses from other characters into white space, so texts are encoded by such stretches.
 STRETCH = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+STRETCH_END = re.compile(f"[^{SPACES}](?=[{SPACES}])")
 
 _CODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 class Remembered(dict):
-    """Results of a function by argument, forgotten all at once when there are too many."""
+    """Results of a function by argument, forgotten all at once when they take too much memory."""
 
     def __init__(self, function: Callable):
         super().__init__()
         self.function = function
+        self.room = REMEMBERED_BYTES
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.function(key)
+        value = self.function(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            # An entry of the table itself takes about 100 bytes.
+            self.room -= getsizeof(key) + getsizeof(value) + 100
+            if self.room < 0:
+                self.clear()
+                self.room = REMEMBERED_BYTES
+            self[key] = value
         return value
 
 
@@ -105,20 +115,28 @@ class BytePairs:
                 start = end
         yield from self._merged([self.first[b] for b in piece[start:]])
 
+    def encoded(self, text: str) -> Iterator[bytes]:
+        """Token ids of a text as little-endian unsigned 32-bit integers, block by block; special strings are tokens."""
+        for k, part in enumerate(self._specials.split(text) if self._specials else [text]):
+            if k % 2:
+                yield self.special[part].to_bytes(4, "little")
+                continue
+            start = 0
+            while start < len(part):
+                cut = STRETCH_END.search(part, start + BLOCK)
+                end = cut.end() if cut else len(part)
+                yield b"".join(map(self._stretches.__getitem__, STRETCH.findall(part, start, end)))
+                start = end
+
     def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian unsigned 32-bit integers; special strings are tokens."""
-        parts = self._specials.split(text) if self._specials else [text]
-        return b"".join(
-            self.special[part].to_bytes(4, "little") if k % 2 else b"".join(map(self._stretches.__getitem__, STRETCH.findall(part)))
-            for k, part in enumerate(parts)
-        )
-
-    def decode(self, ids: bytes) -> Iterator[str]:
-        """The text of token ids, bit by bit: bytes of an unfinished character wait for the next ones."""
+        """All token ids of a text at once."""
+        return b"".join(self.encoded(text))
+
+    def decode(self, blocks: Iterable[bytes]) -> Iterator[str]:
+        """The text of blocks of token ids, bit by bit: bytes of an unfinished character wait for the next ones."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        for start in range(0, len(ids), 1 << 16):
-            tokens = np.frombuffer(ids[start : start + (1 << 16)], "<u4").tolist()
-            yield decoder.decode(b"".join(map(self.bytes_of.__getitem__, tokens)))
+        for block in blocks:
+            yield decoder.decode(b"".join(map(self.bytes_of.__getitem__, np.frombuffer(block, "<u4").tolist())))
         yield decoder.decode(b"", final=True)
 
 
@@ -141,16 +159,26 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+def _digests(coder: BytePairs, text: str) -> tuple[int, str, str]:
+    """Number of tokens, and the digests of the ids and of the text decoded from them; only a block of either is held."""
+    coded, decoded, size = hashlib.sha256(), hashlib.sha256(), 0
+
+    def seen() -> Iterator[bytes]:
+        nonlocal size
+        for block in coder.encoded(text):
+            coded.update(block)
+            size += len(block)
+            yield block
+
+    for part in coder.decode(seen()):
+        decoded.update(part.encode())
+    return size // 4, coded.hexdigest(), decoded.hexdigest()
+
+
 def _code(batches: Iterator[pd.DataFrame], vocabulary: str | None) -> Iterator[pd.DataFrame]:
     coder = byte_pairs(vocabulary or vocabulary_path("byte_bpe_50k.json"))
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            ids = coder.encode(text or "")
-            decoded = hashlib.sha256()
-            for part in coder.decode(ids):
-                decoded.update(part.encode())
-            rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
+        rows = [_digests(coder, text or "") for text in batch["text"]]
         counts, coded, decoded = zip(*rows, strict=True) if rows else ((), (), ())
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": counts, "ids_sha256": coded, "decoded_sha256": decoded})
 

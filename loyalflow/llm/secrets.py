@@ -9,8 +9,10 @@ ordinary words and identifiers, both from a bounded sample of the documents.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -91,9 +93,11 @@ def _find(batches: Iterator[pd.DataFrame], ratios: np.ndarray) -> Iterator[pd.Da
         found = []
         for text in batch["text"].fillna(""):
             spans = known_secrets(text)
-            known = list(spans)
+            starts, reach = [a for a, _, _ in spans], list(accumulate((b for _, _, b in spans), max))
             for m in CANDIDATE.finditer(text):
-                if ratios[_steps(m[0])].sum() >= LEAST_RATIO and not any(a < m.end() and m.start() < b for a, _, b in known):
+                # Of the known spans that start before its end, one overlaps if the farthest of their ends lies behind its start.
+                before = bisect_left(starts, m.end())
+                if (not before or reach[before - 1] <= m.start()) and ratios[_steps(m[0])].sum() >= LEAST_RATIO:
                     spans.append((m.start(), 3, m.end()))
             found.append(sorted(spans))
         columns = {name: [[s[k] for s in spans] for spans in found] for name, k in (("kinds", 1), ("starts", 0), ("ends", 2))}

@@ -19,10 +19,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyalflow.llm.byte_pairs import REMEMBERED, STRETCH
+from loyalflow.llm.byte_pairs import STRETCH
 from loyalflow.llm.text import encoded, null_ids, with_ids
 from loyalflow.llm.vocabulary import byte_letters, read_vocabulary, vocabulary_path
 
+#: Distinct stretches whose number of tokens a worker remembers.
+REMEMBERED = 300_000
 #: Tokens that fit a model's context.
 LIMIT = 2048
 #: Contractions, letters, single digits, and runs of other signs are words; white space goes.

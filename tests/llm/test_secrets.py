@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 import string
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
 
 from loyalflow.llm import secrets
 
@@ -34,6 +38,27 @@ def test_spans(spark):
     assert all(s[0][0] == "assign" for i in range(100, 200) for s in found[i])
 
 
+def test_spans_equal_a_plain_search():
+    """Random texts of short parts, so that known and random strings touch and overlap in many ways."""
+    rng, ratios = random.Random(7), np.random.default_rng(7).normal(0.6, 2, 64 * 64)
+    parts = ["token=", "secret: ", "AKIA", "Q7Q7Q7Q7Q7Q7Q7", "0123456789abcdef", KEY[:17], "-", " ", "\n", "é", "=", '"', "word", "/"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(600)]
+    found = next(secrets._find(iter([pd.DataFrame({"doc_id": range(len(texts)), "text": texts})]), ratios))
+    counts = [0] * 4
+    for text, kinds, starts, ends in zip(texts, found["kinds"], found["starts"], found["ends"], strict=True):
+        known = secrets.known_secrets(text)
+        expected = list(known)
+        for m in secrets.CANDIDATE.finditer(text):
+            codes = [63, *(secrets._CODE[ord(c)] for c in m[0]), 63]
+            ratio = sum(ratios[a * 64 + b] for a, b in pairwise(codes))
+            if ratio >= secrets.LEAST_RATIO and not {*range(*m.span())} & {p for a, _, b in known for p in range(a, b)}:
+                expected.append((m.start(), 3, m.end()))
+        assert list(zip(starts, kinds, ends, strict=True)) == sorted(expected)
+        for kind in kinds:
+            counts[kind] += 1
+    assert min(counts) > 20
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = documents(spark)
     clean = secrets.without_secrets(docs)

@@ -29,7 +29,7 @@ def test_ids_and_texts_equal_the_library():
         ids = own.encode(text)
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == expected, text[:80]
-        assert "".join(own.decode(ids)) == library.decode(expected, skip_special_tokens=False)
+        assert "".join(own.decode([ids])) == library.decode(expected, skip_special_tokens=False)
 
 
 def test_decoding_of_broken_characters():
@@ -38,7 +38,19 @@ def test_decoding_of_broken_characters():
     rng = np.random.default_rng(0)
     for _ in range(200):
         ids = rng.integers(0, 50257, 12)
-        assert "".join(own.decode(ids.astype("<u4").tobytes())) == library.decode(ids.tolist(), skip_special_tokens=False)
+        assert "".join(own.decode([ids[:5].astype("<u4").tobytes(), ids[5:].astype("<u4").tobytes()])) == library.decode(ids.tolist(), skip_special_tokens=False)
+
+
+def test_small_blocks_and_little_memory_change_nothing(monkeypatch):
+    path = vocabulary_path("byte_bpe_50k.json")
+    whole = [byte_pairs.byte_pairs(path).encode(t) for t in odd_texts()]
+    monkeypatch.setattr(byte_pairs, "BLOCK", 5)
+    monkeypatch.setattr(byte_pairs, "REMEMBERED_BYTES", 2000)
+    own = byte_pairs.BytePairs(path)
+    for text, ids in zip(odd_texts(), whole, strict=True):
+        assert own.encode(text) == ids
+        assert byte_pairs._digests(own, text)[1] == hashlib.sha256(ids).hexdigest()
+        assert sum(map(len, own._stretches)) < 2000
 
 
 def test_small_windows_change_nothing(monkeypatch):
