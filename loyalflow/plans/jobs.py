@@ -15,6 +15,7 @@ from loyalflow.config import LoadConfig
 from loyalflow.operators import allocate as A
 from loyalflow.operators import audit as Au
 from loyalflow.operators import customers as Cu
+from loyalflow.operators import forecast as Fo
 from loyalflow.operators import graph as G
 from loyalflow.operators import sketches as Sk
 from loyalflow.operators import basket as B
@@ -361,6 +362,11 @@ def customer_value_segments(spark: SparkSession, root: str) -> DataFrame:
     return Cu.customer_value_segments(_stages(spark, root).sales)
 
 
+def customer_return_forecast(spark: SparkSession, root: str) -> DataFrame:
+    sinks.shared_root(spark)
+    return Fo.customer_return_forecast(Inputs.from_parquet(spark, root).sales_lines, as_of_day=20240407)
+
+
 def card_use_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return Cu.card_use_conflicts(Inputs.from_parquet(spark, root).sales_lines)
 
