@@ -30,13 +30,12 @@ BANDS, BAND_BINS = 36, 5
 BINS = BANDS * BAND_BINS
 #: All remaining pairs are compared once they are at most so many times the rows that hold them.
 PAIRS_PER_ROW = 64
-#: Bins of the finer sketches that are made where many texts are somewhat alike, and how many may differ by their one-bit marks.
-#: At a similarity of 0.8, more differ once in ten million pairs; at 0.7, most pairs differ in more.
-FINE_BINS, FINE_DIFFERENT = 2048, 280
+#: Bits for each shingle, at least, in the marks that tell how much two sets differ.
+MARK_BITS = 8
 #: Members of a crowded band that one task compares with as many others.
 BLOCK = 2000
 
-_SEEDS = mix(np.arange(1, 2 * FINE_BINS + 1, dtype=np.uint64))
+_SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 
 
 def shingle_sets(texts: pd.Series, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,16 +57,16 @@ def shingle_sets(texts: pd.Series, n_words: int) -> tuple[np.ndarray, np.ndarray
     return doc[new], hashes[new]
 
 
-def sketch(doc: np.ndarray, hashes: np.ndarray, n_docs: int, n_bins: int = BINS) -> np.ndarray:
-    """A row of ``n_bins`` values for each of ``n_docs`` sets; rows of empty sets stay unfilled."""
+def sketch(doc: np.ndarray, hashes: np.ndarray, n_docs: int) -> np.ndarray:
+    """A row of ``BINS`` values for each of ``n_docs`` sets; rows of empty sets stay unfilled."""
     empty = np.uint64(0xFFFFFFFFFFFFFFFF)
-    bins = np.full((n_docs, n_bins), empty)
-    for number, seed in enumerate(_SEEDS[: 2 * n_bins]):
+    bins = np.full((n_docs, BINS), empty)
+    for number, seed in enumerate(_SEEDS):
         thrown = mix(hashes ^ seed)
-        at = thrown % np.uint64(n_bins) if number < n_bins else np.full(len(doc), number - n_bins, np.uint64)
+        at = thrown % np.uint64(BINS) if number < BINS else np.full(len(doc), number - BINS, np.uint64)
         # The round stands in the upper bits, so a bin filled in an earlier round keeps its value.
         value = (np.uint64(number) << np.uint64(48)) | (thrown >> np.uint64(16))
-        np.minimum.at(bins.reshape(-1), doc * n_bins + at.astype(np.int64), value)
+        np.minimum.at(bins.reshape(-1), doc * BINS + at.astype(np.int64), value)
         open_docs = (bins == empty).any(axis=1)
         going = open_docs[doc]
         if not going.any():
@@ -110,40 +109,57 @@ def _sets(batches: Iterator[pd.DataFrame], n_words: int) -> Iterator[pd.DataFram
         yield pd.DataFrame({"doc_id": batch["doc_id"], "set_a": one, "set_b": two, "shingles": np.split(hashes.view(np.int64), cuts)})
 
 
-def _fine_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One bit of every bin of a finer sketch."""
+def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Parity marks of every set: each shingle flips one bit. Their number is a power of two that grows with the set."""
     for batch in batches:
-        for first in range(0, len(batch), 256):
-            part = batch.iloc[first : first + 256]
-            doc = np.repeat(np.arange(len(part)), part["shingles"].str.len())
-            bins = sketch(doc, np.concatenate(part["shingles"].to_list()).view(np.uint64), len(part), FINE_BINS)
-            yield pd.DataFrame({"node": part["node"], "fine": list(np.packbits((bins & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64))})
+        marks = []
+        for shingles in batch["shingles"]:
+            bits = max(64, 1 << (MARK_BITS * len(shingles) - 1).bit_length())
+            flips = np.bincount((mix(shingles.view(np.uint64)) % np.uint64(bits)).astype(np.int64), minlength=bits)
+            marks.append(np.packbits((flips & 1).astype(np.uint8), bitorder="little").view(np.int64))
+        yield pd.DataFrame({"node": batch["node"], "marks": marks})
+
+
+def _folded(marks: pd.Series, length: int) -> np.ndarray:
+    """Marks of one length, each folded to the marks that its set has with ``length`` numbers."""
+    return np.bitwise_xor.reduce(np.stack(marks.to_list()).view(np.uint64).reshape(len(marks), -1, length), axis=1)
 
 
 def _alike(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of members from different components that can have a similarity of 0.8, by the sizes and finer sketches of their sets."""
-    one, other = rows[rows["asks"]], rows[~rows["asks"]]
+    """Pairs of members from different components that can have a similarity of 0.8, by the sizes and marks of their sets.
+
+    Marks differ in no more bits than their sets differ in shingles, so no link is lost.
+    Only where two of these shingles share a bit do they differ in fewer.
+    """
     found = [np.zeros((0, 2), np.int64)]
-    if len(one) and len(other):
-        node, component, size, outside = (other[c].to_numpy() for c in ("node", "component", "n_shingles", "outside"))
-        fine = np.stack(other["fine"].to_list()).view(np.uint64)
-        for own in one.itertuples(index=False):
-            near = (component != own.component) & (~outside | (node > own.node)) & (100 * np.minimum(size, own.n_shingles) >= 80 * np.maximum(size, own.n_shingles))
-            at = np.flatnonzero(near)
-            at = at[np.bitwise_count(fine[at] ^ own.fine.view(np.uint64)).sum(axis=1) <= FINE_DIFFERENT]
-            found.append(np.column_stack([np.full(len(at), own.node), node[at]]))
+    rows = rows.assign(length=rows["marks"].str.len())
+    others = list(rows[~rows["asks"]].groupby("length"))
+    for length, one in rows[rows["asks"]].groupby("length"):
+        # Sets this much alike have marks of the same length, or one of them twice the other's.
+        for other_length, other in others:
+            shorter = min(length, other_length)
+            if max(length, other_length) > 2 * shorter:
+                continue
+            node, component, size, outside = (other[c].to_numpy() for c in ("node", "component", "n_shingles", "outside"))
+            marks = _folded(other["marks"], shorter)
+            for own, own_marks in zip(one.itertuples(index=False), _folded(one["marks"], shorter), strict=True):
+                near = (component != own.component) & (~outside | (node > own.node)) & (100 * np.minimum(size, own.n_shingles) >= 80 * np.maximum(size, own.n_shingles))
+                at = np.flatnonzero(near)
+                # A similarity of 0.8 means that a ninth of both sizes together differs.
+                at = at[9 * np.bitwise_count(marks[at] ^ own_marks).sum(axis=1, dtype=np.int64) <= size[at] + own.n_shingles]
+                found.append(np.column_stack([np.full(len(at), own.node), node[at]]))
     return pd.DataFrame(np.concatenate(found), columns=["one", "other"])
 
 
 def _alike_across(postings: DataFrame, wanted: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs from one band but different components whose finer sketches allow a link.
+    """Pairs from one band but different components whose marks allow a link.
 
     Within a band, only members outside its largest component are compared with all
     others. A crowded band is cut into blocks, and each pair of blocks is a group of its own.
     """
-    fine = sets.join(postings.select("node").distinct(), on="node", how="left_semi").mapInPandas(_fine_marks, "node long, fine array<long>")
-    marked = postings.join(wanted.select("node", "n_shingles"), on="node").join(fine, on="node").select(
-        "band", "node", "component", "n_shingles", "fine", (F.col("component") != F.col("largest")).alias("outside"), F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")
+    marks = sets.join(postings.select("node").distinct(), on="node", how="left_semi").mapInPandas(_marks, "node long, marks array<long>")
+    marked = postings.join(wanted.select("node", "n_shingles"), on="node").join(marks, on="node").select(
+        "band", "node", "component", "n_shingles", "marks", (F.col("component") != F.col("largest")).alias("outside"), F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")
     )
     own, every = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     one = marked.where("outside").withColumns({"asks": F.lit(True), "left": own}).withColumn("right", every)
@@ -176,7 +192,7 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 2) -> DataFrame:
     with its smallest member as its hub. The first round compares every class with one
     hub and the next with those of all its bands, which joins large groups at the price
     of a few comparisons each. When few pairs from different components are left, or
-    hubs join no more, finer sketches tell which of the others can still be links.
+    hubs join no more, marks of whole sets tell which of the others can still be links.
     """
     folder = fresh_folder(documents.sparkSession, "links")
     docs = with_ids(documents)

@@ -82,6 +82,24 @@ def test_large_family_with_few_links(spark, monkeypatch):
     assert len(rounds) <= 4
 
 
+def test_texts_just_short_of_a_link_are_not_compared_in_full(spark, monkeypatch):
+    """400 texts of which nearly all pairs have a similarity of 0.75 to 0.79: the last round compares few others than links in full."""
+    rng, compared = random.Random(3), []
+    rows = []
+    for i in range(400):
+        words = [f"w{k}" for k in range(400)]
+        for k in rng.sample(range(0, 400, 2), 14):
+            words[k] = f"x{i}-{k}"
+        rows.append((i, " ".join(words)))
+    rows.append((400, rows[7][1] + " end"))
+    confirm = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, sets: compared.append(pairs.count()) or confirm(pairs, sets))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    got = {r.doc_id: tuple(r)[1:] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == brute_force(rows)
+    assert compared[-1] < len(rows)
+
+
 def test_longer_shingles_allow_fewer_changes(spark):
     words = [f"w{k}" for k in range(100)]
     changed = ["x" if k in (20, 40, 60, 80) else w for k, w in enumerate(words)]
