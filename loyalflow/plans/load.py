@@ -25,7 +25,7 @@ from loyalflow.operators.reconcile import KEY
 from loyalflow.plans.stages import Stages, control_totals
 from loyalflow.sources import sinks
 from loyalflow.sources.ingest import ingest_pos_feed, ingest_sales_feed
-from loyalflow.sources.tables import Inputs
+from loyalflow.sources.tables import SCHEMAS, Inputs
 
 
 def _schema_of(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -282,6 +282,18 @@ def _clear(spark: SparkSession, targets: Targets, chain: str, days: list[int]) -
             sinks.replace_slices(spark.createDataFrame([], schema), path, schema, chain, days)
 
 
+def with_feeds_by_day(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, days: list[int]) -> Inputs:
+    """The same inputs, with the feeds' rows of the chain and the given days written by day once.
+
+    A load of one day then reads that day's rows only, however many days there are.
+    """
+    folder = sinks.fresh_folder(spark, "feeds")
+    feeds = {"pos_lines": inputs.pos_lines, "sales_lines": inputs.sales_lines.where(F.col("chain").startswith(cfg.chain))}
+    for name, feed in feeds.items():
+        feed.where(F.col("day").isin(days)).hint("rebalance", "day").write.partitionBy("day").parquet(f"{folder}/{name}")
+    return inputs.replace(**{name: sinks.read_table(spark, f"{folder}/{name}", SCHEMAS[name]) for name in feeds})
+
+
 def backfill(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targets,
              max_days: int | None = None) -> DataFrame:
     """Load a range one day at a time, recording each completed day.
@@ -305,18 +317,15 @@ def backfill(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targ
         _clear(spark, targets, cfg.chain, idle)
         records = spark.createDataFrame([(day, True, 0, 0) for day in idle], PROGRESS_SCHEMA).coalesce(1)
         records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(progress_path)
-    processed = 0
-    for day in days:
-        if day in done or day not in filled:
-            continue
-        if max_days is not None and processed >= max_days:
-            break
+    open_days = [day for day in days if day not in done and day in filled][:max_days]
+    if open_days:
+        inputs = with_feeds_by_day(spark, inputs, cfg, open_days)
+    for day in open_days:
         result = run_load(spark, inputs, cfg.for_day(day), Targets(targets.root))
         movement_rows = result.movements.count()
         fact_rows = result.fact.count()
         record = spark.createDataFrame([(day, True, movement_rows, fact_rows)], PROGRESS_SCHEMA)
         record.drop("day").write.mode("overwrite").parquet(f"{progress_path}/day={day}")
-        processed += 1
     recorded = sinks.read_table(spark, progress_path, PROGRESS_SCHEMA)
     return recorded.where(F.col("day").isin(days)).select(*PROGRESS_SCHEMA.fieldNames())
 

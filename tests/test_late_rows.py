@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from loyalflow.config import LoadConfig
 from loyalflow.operators import audit
@@ -36,6 +37,20 @@ def test_backfill_of_empty_feeds_records_every_day(spark, data_dir):
     assert {tuple(r)[1:] for r in rows} == {(True, 0, 0)}
 
 
+def test_backfill_reads_only_the_rows_of_each_day(spark, data_dir, monkeypatch):
+    inputs, read = Inputs.from_parquet(spark, os.path.join(data_dir, "sf0.001")), []
+    load = L.run_load
+
+    def noted(spark, inputs, cfg, targets):
+        files = [feed.where(F.col("day") == cfg.start_day).select(F.input_file_name()).distinct().collect() for feed in (inputs.pos_lines, inputs.sales_lines)]
+        read.append((cfg.start_day, {row[0].split("/")[-2] for rows in files for row in rows}))
+        return load(spark, inputs, cfg, targets)
+
+    monkeypatch.setattr(L, "run_load", noted)
+    L.backfill(spark, inputs, LoadConfig(start_day=20240401, end_day=20240402), L.Targets(sinks.fresh_folder(spark, "days")))
+    assert read == [(20240401, {"day=20240401"}), (20240402, {"day=20240402"})]
+
+
 def test_store_without_identified_tickets_has_no_rate(spark):
     accrual = spark.createDataFrame([(202404, "A", "t1", 1), (202404, "A", "t2", 1), (202404, "A", "t3", 3), (202404, "B", "t4", 3)], "month int, store string, ticket string, customer_type int")
     redemption = spark.createDataFrame([(202404, "A", "t1", 30), (202404, "A", "t3", 5)], "month int, store string, ticket string, points_redeemed int")
