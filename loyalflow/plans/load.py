@@ -343,7 +343,8 @@ def upsert_late_rows(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targe
     ticket line sold with it; a late POS line changes those of its own. Such a ticket
     line can be booked on several days, and all of these are touched. Touched slices are
     computed from all rows of the range and replaced, so the table afterwards equals a
-    full load. Returns the whole movements stage table.
+    full load. Each step is written once, to a folder of the merge's own. Returns the
+    whole movements stage table.
     """
     stages = Stages(inputs, cfg)
     late = Stages(inputs.replace(
@@ -354,5 +355,6 @@ def upsert_late_rows(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targe
     keys = beside_late.select(*KEY).unionByName(late.pos_staged.select(*KEY)).distinct()
     days = sorted(r[0] for r in sold.join(keys, on=KEY, how="left_semi").select("day").distinct().collect())
     if days:
-        publish(stages, targets, days)
+        work = Targets(targets.root, own=sinks.fresh_folder(spark, "late"))
+        publish(compute(spark, inputs, cfg, work), work, days)
     return sinks.read_table(spark, targets.movements, MOVEMENT_SCHEMA)

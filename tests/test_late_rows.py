@@ -17,7 +17,7 @@ from loyalflow.sources.tables import Inputs
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_merge_equals_a_full_load(spark, data_dir, tables):
+def test_merge_equals_a_full_load(spark, data_dir, monkeypatch, tables):
     root = os.path.join(data_dir, tables)
     if not os.path.isdir(root):
         pytest.skip("no such tables")
@@ -26,7 +26,11 @@ def test_merge_equals_a_full_load(spark, data_dir, tables):
     merged, full = (L.Targets(sinks.fresh_folder(spark, name)) for name in ("merged", "full"))
     L.run_load(spark, early, LoadConfig(), merged)
     L.run_load(spark, inputs, LoadConfig(), full)
+    replaced, replace = [], sinks.replace_slices
+    monkeypatch.setattr(sinks, "replace_slices", lambda rows, *more: replaced.append(rows) or replace(rows, *more))
     assert Counter(L.upsert_late_rows(spark, inputs, LoadConfig(), merged, cutoff).collect()) == Counter(sinks.read_table(spark, full.movements, L.MOVEMENT_SCHEMA).collect())
+    # The new rows are read from tables already written, not computed from the feeds again.
+    assert replaced and not any("_lines.parquet" in name for rows in replaced for name in rows.inputFiles())
 
 
 def test_backfill_of_empty_feeds_records_every_day(spark, data_dir):
