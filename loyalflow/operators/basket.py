@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,8 +43,8 @@ def _units(c, scale: int):
 
 
 def _from_units(total, scale: int, dtype: T.DecimalType):
-    """Back from a long count of smallest units to the exact decimal."""
-    return (total.cast(T.DecimalType(20, 0)) / F.lit(10 ** scale)).cast(dtype)
+    """Back from a long count of smallest units to the exact decimal (multiplied, which costs far less than a division)."""
+    return (total.cast(T.DecimalType(20, 0)) * F.lit(Decimal(1).scaleb(-scale))).cast(dtype)
 
 
 def sales_summary(sales: DataFrame) -> DataFrame:

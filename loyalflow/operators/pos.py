@@ -99,16 +99,17 @@ def pos_clean_lines(keyed: DataFrame) -> DataFrame:
 def stage_pos_lines(keyed: DataFrame, cfg: LoadConfig) -> DataFrame:
     """Clean, collapse and mark redemption lines: the ``pos_staged`` snapshot.
 
-    Lines are hash-partitioned once on (ticket, material); the collapse of identical
-    lines and the per-key redemption flag both use that partitioning. A NULL ticket
-    never matches another line, so its rows are never redemptions; they are spread by
-    their other values so that they cannot pile up in one task.
+    Lines are partitioned once by a hash of (ticket, material); the collapse of identical
+    lines and the per-key redemption flag both use that partitioning. The flag's window
+    sorts by the hash first: ticket keys begin alike, so comparing them is slow. A NULL
+    ticket never matches another line, so its rows are never redemptions; they are spread
+    by their other values so that they cannot pile up in one task.
     """
-    spread = F.when(F.col("ticket").isNull(), F.xxhash64(*(c for c in CLEAN_COLUMNS if c != "ticket"))).otherwise(F.lit(0))
-    lines = keyed.where(_has_material()).withColumn("_spread", spread).repartition("ticket", "material", "_spread")
+    spread = F.when(F.col("ticket").isNull(), F.xxhash64(*(c for c in CLEAN_COLUMNS if c != "ticket"))).otherwise(F.xxhash64("ticket", "material"))
+    lines = keyed.where(_has_material()).withColumn("_spread", spread).repartition("_spread")
     collapsed = lines.groupBy(*CLEAN_COLUMNS, "_spread").agg(
         F.bool_or(F.coalesce(_redemption_signal(), F.lit(False)) & F.col("ticket").isNotNull()).alias("_signal")
     )
-    per_key = Window.partitionBy("ticket", "material", "_spread")
+    per_key = Window.partitionBy("_spread", "ticket", "material")
     flagged = collapsed.withColumn("is_redemption", F.max("_signal").over(per_key))
     return flagged.withColumn("chain", F.lit(cfg.chain)).select(*STAGED_COLUMNS)

@@ -111,9 +111,10 @@ def with_key_facts(marked: DataFrame, pos_staged: DataFrame, require_pos_redempt
 
     Adds ``valid``, ``publishable``, ``is_campaign``, ``campaign_discount`` (NULL when the
     key is not a campaign key) and the POS points copied from the chosen redemption
-    line: 0 when none matches, a matched NULL staying NULL.
+    line: 0 when none matches, a matched NULL staying NULL. The window sorts by a hash
+    of the key first, since ticket keys begin alike and comparing them is slow.
     """
-    key = Window.partitionBy(*KEY)
+    key = Window.partitionBy(F.xxhash64(*KEY), *KEY)
     totals = side_by_side(marked, pos_staged).withColumns({
         "_loyalty": F.bool_or(_is_loyalty()).over(key), "_campaign": F.bool_or("campaign").over(key), "_in_pos": F.bool_or("in_pos").over(key),
         "_pick": F.max("pick").over(key), "_discount": F.sum("campaign_part").over(key),

@@ -155,8 +155,15 @@ def publish(stages: Stages, targets: Targets, days: list[int]) -> tuple[DataFram
     return published, _of_run(sinks.read_table(fact.sparkSession, targets.fact, FACT_SCHEMA), cfg, days)
 
 
-def with_written_basket(stages: Stages, eligible_path: str, basket_path: str) -> Stages:
-    """The same stages, reading the enriched basket from a table written once.
+#: What the steps of a load after the enriched basket read of it.
+LOAD_COLUMNS = [
+    "day", "store", "customer", "customer_type", "ticket", "material", "net", "points_exact", "loyalty_discount", "loyalty_discount_net",
+    "points_redeemed", "valid", "publishable",
+]
+
+
+def with_written_basket(stages: Stages, eligible_path: str, basket_path: str, columns: list[str] | None = None) -> Stages:
+    """The same stages, reading the enriched basket, or its named columns, from a table written once.
 
     The eligible products are written before it: with their size known, Spark can
     choose how to join them, and each feed is then scanned once for the whole basket.
@@ -164,7 +171,7 @@ def with_written_basket(stages: Stages, eligible_path: str, basket_path: str) ->
     spark = stages.inputs.sales_lines.sparkSession
     sinks.write_snapshot(stages.eligible, eligible_path)
     stages = stages.using(eligible=spark.read.parquet(eligible_path))
-    sinks.write_snapshot(stages.enriched, basket_path)
+    sinks.write_snapshot(stages.enriched.select(*(columns or ["*"])), basket_path)
     enriched = spark.read.parquet(basket_path)
     return stages.using(enriched=enriched, basket=enriched)
 
@@ -186,7 +193,7 @@ def without_erased(rows: DataFrame, erased: DataFrame) -> DataFrame:
 def compute(spark: SparkSession, inputs: Inputs, cfg: LoadConfig, targets: Targets) -> Stages:
     """All steps of a load up to its movements, each written and read back; erased customers are NULL in them."""
     stages = Stages(inputs, cfg).using(pos_staged=stage_pos(spark, inputs, cfg, targets))
-    stages = with_written_basket(stages, targets.eligible_work, targets.basket_work)
+    stages = with_written_basket(stages, targets.eligible_work, targets.basket_work, LOAD_COLUMNS)
     accrual, redemption = stages.accrual, stages.redemption
     if sinks.path_exists(spark, targets.erased):
         erased = sinks.read_table(spark, targets.erased, ERASED_SCHEMA)

@@ -128,7 +128,7 @@ class Stages:
 
 def control_totals(pos_staged: DataFrame, basket: DataFrame, redemption: DataFrame, accrual: DataFrame,
                    target: DataFrame) -> DataFrame:
-    """One row of control figures, from a tagged union and a single global aggregate.
+    """One row of control figures: each table's own sums, then one global aggregate over their tagged union.
 
     allocation_gap = allocation_target - redeemed net discount; sums of no rows are 0.
     """
@@ -140,19 +140,17 @@ def control_totals(pos_staged: DataFrame, basket: DataFrame, redemption: DataFra
     }
 
     def part(df: DataFrame, **cols) -> DataFrame:
-        return df.select(*[
-            (cols[n] if n in cols else F.lit(None)).cast(t).alias(n) for n, t in names.items()
-        ])
+        return df.agg(*[F.sum(c).alias(n) for n, c in cols.items()])
 
     union = (
         part(pos_staged, pos_points_earned=F.col("pos_points_earned"))
-        .unionByName(part(basket, basket_rows=F.lit(1)))
+        .unionByName(part(basket, basket_rows=F.lit(1)), allowMissingColumns=True)
         .unionByName(part(redemption, redeemed_points=F.col("points_redeemed"),
                           redeemed_discount_gross=F.col("discount_gross"),
-                          redeemed_discount_net=F.col("discount_net")))
+                          redeemed_discount_net=F.col("discount_net")), allowMissingColumns=True)
         .unionByName(part(accrual, accrual_identified_net=F.col("identified_net"),
-                          accrual_net=F.col("net"), accrual_points=F.col("points_accrued")))
-        .unionByName(part(target, allocation_target=F.col("target")))
+                          accrual_net=F.col("net"), accrual_points=F.col("points_accrued")), allowMissingColumns=True)
+        .unionByName(part(target, allocation_target=F.col("target")), allowMissingColumns=True)
     )
     totals = union.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast(t).alias(n) for n, t in names.items()])
     return totals.withColumn(

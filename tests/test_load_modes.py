@@ -31,6 +31,14 @@ def test_appending_keeps_all_rows(spark):
     assert {t: sum(r.rows for r in contents if r.table_name == t) for t in ("movements", "fact")} == {"movements": 2 * movements.total(), "fact": 3 * fact.total()}
 
 
+def test_a_load_writes_only_the_basket_columns_it_reads_again(spark):
+    targets = L.Targets(sinks.fresh_folder(spark, "narrow"))
+    L.run_load(spark, golden_inputs(spark), LoadConfig(start_day=DAY, end_day=DAY), targets)
+    written = spark.read.parquet(targets.basket_work)
+    assert set(written.columns) == set(L.LOAD_COLUMNS)
+    assert not {"margin", "quantity", "card", "ticket_total"} & set(written.columns)
+
+
 def _stopping(write, steps):
     """``write`` that fails when the countdown ``steps`` reaches 0."""
     def run(*args, **more):
